@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corelens.operators import features as feat
 from corelens.operators.cleaning import finite_series_samples
 from corelens.operators.phases import clean_phase_log, tag_phase
+from corelens.plans.features_sql import BUILD_FEATURE_MATRIX_SQL, LOAD_INDEX_LABELS_SQL
 from corelens.session import ensure_utc, scratch_path
 from corelens.sources.tables import read_table
 
