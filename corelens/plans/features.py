@@ -9,7 +9,7 @@ from corelens.operators import features as feat
 from corelens.operators.cleaning import finite_series_samples
 from corelens.operators.phases import clean_phase_log, tag_phase
 from corelens.plans.features_sql import BUILD_FEATURE_MATRIX_SQL, LOAD_INDEX_LABELS_SQL
-from corelens.session import ensure_utc, scratch_path
+from corelens.session import ensure_utc, scratch_path, shared_root
 from corelens.sources.tables import read_table
 
 
@@ -20,7 +20,15 @@ def samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_rows(spark: SparkSession, base_dir: str, step_s: int = 60,
                  fill_limit: int = 5) -> DataFrame:
-    return feat.feature_matrix(samples(spark, base_dir), step_s, fill_limit)
+    """The aligned feature rows, checkpointed to the shared checkpoint folder.
+
+    Feature rows are one per site and bucket, far fewer than the samples
+    behind them; jobs that read them several times (labels, scores, splits)
+    reuse the checkpoint instead of re-running the range evaluation, and a
+    lost executor recomputes from the checkpoint, not from the raw scan.
+    """
+    shared_root(spark)
+    return feat.feature_matrix(samples(spark, base_dir), step_s, fill_limit).checkpoint()
 
 
 def build_feature_matrix(spark: SparkSession, base_dir: str, step_s: int = 60,
