@@ -109,3 +109,40 @@ def p99_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return (snapshots(spark, base_dir)
             .select("snapshot_id", "scenario", "upf_replicas", F.col("lat_p99_ms").alias("v"))
             .filter(F.col("v").isNotNull()))
+
+
+def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run snapshots rebuilt from raw telemetry every 30 s per site.
+
+    Phase from the phase log, devices from the amf sessions, data-plane CPU
+    (percent of a core), replicas and restarts from the live snapshot view,
+    and probe latency percentiles of the last probe of the site in the window.
+    """
+    from corelens.operators import counters, live
+    from corelens.operators.cleaning import finite_series_samples
+    from corelens.operators.phases import clean_phase_log, tag_phase
+    from corelens.functions.values import is_finite, parse_value
+
+    raw = table(spark, base_dir, "metric_samples")
+    samples = finite_series_samples(raw)
+    parsed = raw.select("site", "ts", parse_value("value").alias("value"))
+    bounds = counters.site_tick_bounds(parsed.filter(is_finite("value")), 15)
+    snaps = live.snapshots(samples, bounds)
+    devices = live.ue_history(samples, keep=1).select(
+        "site", "window_start", F.element_at("history", -1).alias("ue_count"))
+    probes = parsing.latency_percentiles(extract_probe_rtts(spark, base_dir))
+    probe_site = table(spark, base_dir, "probe_logs").select("probe_id", "site")
+    lat = (probes.join(probe_site, "probe_id")
+           .withColumn("window_start", F.timestamp_micros(
+               F.floor(F.unix_micros("ts") / 30_000_000).cast("long") * 30_000_000))
+           .groupBy("site", "window_start")
+           .agg(F.max_by(F.struct("p50", "p95", "p99"), F.struct("ts", "probe_id")).alias("_l")))
+    phases = clean_phase_log(table(spark, base_dir, "phase_log"))
+    j = (snaps.join(devices, ["site", "window_start"], "left")
+         .join(lat, ["site", "window_start"], "left"))
+    tagged = tag_phase(j, phases, ts_col="window_start")
+    return tagged.select(
+        "site", F.col("window_start").alias("ts"), "load_phase", "ue_count",
+        (F.col("cpu_cores") * 100.0).alias("cpu_upf_pct"), F.col("replicas").alias("upf_replicas"),
+        F.col("restarts").alias("pod_restarts"), F.col("_l.p50").alias("lat_p50_ms"),
+        F.col("_l.p95").alias("lat_p95_ms"), F.col("_l.p99").alias("lat_p99_ms"), "imputed")
