@@ -91,14 +91,19 @@ def mean_interval(values: DataFrame, group: str = "scenario", level: float = 0.9
 
 
 def anova_parts(values: DataFrame, group: str = "scenario") -> DataFrame:
-    """One row: between and within sums of squares, k and N."""
-    g = values.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"),
-                                  F.sum(F.col("v") * F.col("v")).alias("ss"))
-    return g.agg(
-        F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
-        (F.sum(F.col("n") * F.col("mean") * F.col("mean"))
-         - F.sum(F.col("n") * F.col("mean")) ** 2 / F.sum("n")).alias("ssb"),
-        (F.sum("ss") - F.sum(F.col("n") * F.col("mean") * F.col("mean"))).alias("ssw"))
+    """One row: between and within sums of squares, k and N.
+
+    Within-group squares come from Spark's streaming variance (no
+    ``sum(v^2) - n mean^2`` cancellation); between-group squares are taken
+    around the grand mean of the small per-group table.
+    """
+    g = values.groupBy(group).agg(F.count(F.lit(1)).alias("_gn"), F.avg("v").alias("_gmean"),
+                                  F.coalesce(F.var_samp("v"), F.lit(0.0)).alias("_gvar"))
+    totals = g.agg(F.count(F.lit(1)).alias("k"), F.sum("_gn").alias("N"),
+                   (F.sum(F.col("_gn") * F.col("_gmean")) / F.sum("_gn")).alias("_grand"))
+    return g.crossJoin(totals).groupBy("k", "N").agg(
+        F.sum(F.col("_gn") * (F.col("_gmean") - F.col("_grand")) ** 2).alias("ssb"),
+        F.sum((F.col("_gn") - 1) * F.col("_gvar")).alias("ssw"))
 
 
 def anova(values: DataFrame, group: str = "scenario") -> DataFrame:
