@@ -133,3 +133,28 @@ def break_even(costs: DataFrame, rates: list[float] = MAINTENANCE_RATES,
                      lambda m: m * F.col("monthly_saving") - F.col("migration_usd") >= 0)
     return per.select("site", "rate", "monthly_saving", months.alias("months"),
                       F.get(first, 0).cast("int").alias("first_month"))
+
+
+def tco_breakdown(costs: DataFrame, years: int = 5) -> DataFrame:
+    """Totals over ``years`` per site, option and category, with each category's share.
+
+    Hardware splits into purchase (year 0 plus the refresh, when it falls inside
+    the horizon) and maintenance; cloud options into migration and each monthly
+    component over 12 x ``years`` months.
+    """
+    t = site_totals(costs)
+    refresh = F.when((F.col("refresh_year") >= 1) & (F.col("refresh_year") <= years), 1.0).otherwise(0.0)
+    hw = t.select("site", F.lit("hardware").alias("option"), F.explode(F.array(
+        F.struct(F.lit("purchase").alias("category"),
+                 (F.col("capex_usd") * (1.0 + refresh)).alias("usd")),
+        F.struct(F.lit("maintenance").alias("category"),
+                 (F.col("maintenance_rate") * F.col("capex_usd") * years).alias("usd")))).alias("_c"))
+    months = 12.0 * years
+    cloud = costs.select("site", "option", F.explode(F.array(
+        F.struct(F.lit("migration").alias("category"), F.col("migration_usd").alias("usd")),
+        *[F.struct(F.lit(c).alias("category"), (F.col(c) * months).alias("usd"))
+          for c in COMPONENTS])).alias("_c"))
+    long = hw.unionByName(cloud).select("site", "option", "_c.category", F.col("_c.usd").alias("usd"))
+    total = F.sum("usd").over(Window.partitionBy("site", "option"))
+    return long.select("site", "option", "category", F.col("usd").alias("total_usd"),
+                       F.try_divide(F.col("usd"), total).alias("share"))

@@ -216,3 +216,40 @@ def histogram(snapshots: DataFrame, value: str = "cpu_upf_pct", bins: int = 30)
         (F.col("_lo") + F.col("bin") * width).alias("hi"),
         F.coalesce("count", F.lit(0)).cast("long").alias("count"),
         (F.coalesce("count", F.lit(0)) / (F.col("_n") * width)).alias("density"))
+
+
+# Dashboard colour steps: measure, thresholds in increasing order, band names.
+SEVERITY_STEPS = [("cpu_upf_pct", [50.0, 80.0]), ("ue_count", [5.0, 20.0]),
+                  ("upf_replicas", [2.0, 4.0])]
+SEVERITY_NAMES = ["green", "yellow", "red"]
+
+
+def severity_band(value: F.Column, steps: list[float], names: list[str] = SEVERITY_NAMES) -> F.Column:
+    """Name of the highest step reached by ``value``; NULL stays NULL."""
+    out = F.when(value.isNull(), F.lit(None).cast("string"))
+    for bound, name in reversed(list(zip(steps, names[1:]))):
+        out = out.when(value >= bound, name)
+    return out.otherwise(names[0])
+
+
+def severity_bands(snapshots: DataFrame, steps=SEVERITY_STEPS) -> DataFrame:
+    """Per snapshot, the dashboard band of CPU, attached devices and replicas."""
+    return snapshots.select("snapshot_id", "run_id", "site", "scenario", "ts",
+                            *[severity_band(F.col(c), s).alias(f"{c}_band") for c, s in steps])
+
+
+def scenario_timeline(snapshots: DataFrame, measures: list[str] | None = None) -> DataFrame:
+    """Snapshots on a per-run clock: minutes since the run's first snapshot and
+    every measure filled forward, then backward for a leading gap."""
+    measures = measures or MEASURES
+    w = run_order()
+    back = w.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = w.rowsBetween(0, Window.unboundedFollowing)
+    start = F.min(F.unix_micros("ts")).over(Window.partitionBy("run_id"))
+    filled = [F.coalesce(F.col(m), F.last(m, True).over(back), F.first(m, True).over(ahead)).alias(m)
+              for m in measures]
+    gaps = F.size(F.array_compact(F.array(*[F.when(F.col(m).isNull(), F.lit(m)) for m in measures])))
+    return snapshots.select(
+        "snapshot_id", "run_id", "site", "scenario", "ts", "phase",
+        ((F.unix_micros("ts") - start) / 60e6).alias("elapsed_min"), *filled,
+        gaps.alias("n_filled"))

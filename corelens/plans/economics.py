@@ -32,3 +32,7 @@ def cumulative_tco(spark: SparkSession, base_dir: str, years: int = 5) -> DataFr
 
 def break_even(spark: SparkSession, base_dir: str) -> DataFrame:
     return cost.break_even(option_costs(spark, base_dir))
+
+
+def tco_breakdown(spark: SparkSession, base_dir: str, years: int = 5) -> DataFrame:
+    return cost.tco_breakdown(option_costs(spark, base_dir), years)

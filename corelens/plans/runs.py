@@ -146,3 +146,11 @@ def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("cpu_cores") * 100.0).alias("cpu_upf_pct"), F.col("replicas").alias("upf_replicas"),
         F.col("restarts").alias("pod_restarts"), F.col("_l.p50").alias("lat_p50_ms"),
         F.col("_l.p95").alias("lat_p95_ms"), F.col("_l.p99").alias("lat_p99_ms"), "imputed")
+
+
+def severity_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runs.severity_bands(snapshots(spark, base_dir))
+
+
+def scenario_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return runs.scenario_timeline(snapshots(spark, base_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from corelens.functions.values import (
     AMF_SESSIONS, CPU_SECONDS, HPA_CURRENT, REG_FAILURES, REG_REQUESTS, is_finite, parse_value)
 from corelens.operators import alerts, audit, cleaning, counters
-from corelens.operators.phases import clean_phase_log as phase_intervals_of, tag_phase
+from corelens.operators.phases import clean_phase_log as phase_intervals_of, first_breach as first_breach_of, tag_phase
 from corelens.session import ensure_utc, scratch_path
 from corelens.sources.tables import read_table
 
@@ -169,3 +169,8 @@ def dataset_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def ue_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Device-count samples (amf sessions) of every site."""
     return finite_samples(spark, base_dir, [AMF_SESSIONS])
+
+
+def first_breach(spark: SparkSession, base_dir: str, phase: str = "C_high") -> DataFrame:
+    """Per site, when the replica count first left 1 during the high-load phase."""
+    return first_breach_of(clean_phase_log(spark, base_dir), phase)
