@@ -26,13 +26,22 @@ HPA_MAX = "kube_horizontalpodautoscaler_spec_max_replicas"
 MICROS = 1_000_000
 
 
+def strip_ws(text: Column | str) -> Column:
+    """Text without leading and trailing white space (blanks, tabs, line breaks).
+
+    ``trim`` removes blanks only; logs written by shell tools also carry tabs.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def parse_value(text: Column | str) -> Column:
-    """Sample text to a double: trimmed decimal text, infinities kept.
+    """Sample text to a double: text stripped of white space, infinities kept.
 
     NULL, empty, any-case ``nan`` and unparseable text become NULL.
     """
     col = F.col(text) if isinstance(text, str) else text
-    parsed = F.trim(col).try_cast("double")
+    parsed = strip_ws(col).try_cast("double")
     return F.when(F.isnan(parsed), F.lit(None).cast("double")).otherwise(parsed)
 
 

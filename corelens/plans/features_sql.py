@@ -11,7 +11,7 @@ FINITE_SAMPLES_CTE = """
 raw AS (SELECT DISTINCT * FROM metric_samples),
 parsed AS (
   SELECT ts, site, metric_name, coalesce(pod, exported_pod, instance, 'unknown') AS entity,
-         namespace, try_cast(trim(value) AS DOUBLE) AS v
+         namespace, try_cast(regexp_replace(value, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS v
   FROM raw),
 fs AS (
   SELECT ts, site, metric_name, entity, namespace, v AS value, epoch_us(ts) AS us
@@ -123,7 +123,7 @@ labelled AS (SELECT idx.*, CAST(load_index >= q AS INTEGER) AS label FROM idx JO
 
 PHASE_LOG_CTE = """
 plog AS (
-  SELECT site, ts, arg_max(trim(load_phase), entry_id) AS load_phase
+  SELECT site, ts, arg_max(regexp_replace(load_phase, '^\\s+|\\s+$', '', 'g'), entry_id) AS load_phase
   FROM phase_log GROUP BY site, ts)
 """
 
