@@ -193,3 +193,59 @@ SELECT probe_id, any_value(run_id) AS run_id, any_value(ts) AS ts, count(rtt_ms)
        quantile_cont(rtt_ms, 0.99) AS p99
 FROM rtts GROUP BY probe_id
 """
+
+# Value text of a saved body as a double: NaN and unparseable text are NULL, infinities kept.
+_PAYLOAD_VALUE = """CASE WHEN lower(trim({0})) IN ('inf', '+inf', 'infinity', '+infinity')
+            THEN CAST('inf' AS DOUBLE)
+          WHEN lower(trim({0})) IN ('-inf', '-infinity') THEN CAST('-inf' AS DOUBLE)
+          WHEN isnan(try_cast(trim({0}) AS DOUBLE)) THEN NULL
+          ELSE try_cast(trim({0}) AS DOUBLE) END"""
+
+FLATTEN_RANGE_RESULTS_SQL = """
+WITH ok AS (
+  SELECT response_id, site, body FROM range_responses
+  WHERE query_kind = 'range' AND json_valid(body)
+    AND json_extract_string(body, '$.status') = 'success'),
+series AS (
+  SELECT response_id, site, body,
+         unnest(range(0, CAST(coalesce(json_array_length(body, '$.data.result'), 0) AS BIGINT))) AS i
+  FROM ok),
+one AS (
+  SELECT response_id, site, CAST(i AS INTEGER) AS series_index,
+         json_extract(body, '$.data.result[' || i || ']') AS s
+  FROM series),
+pairs AS (
+  SELECT response_id, site, series_index,
+         coalesce(json_extract_string(s, '$.metric.pod'), json_extract_string(s, '$.metric.exported_pod'),
+                  json_extract_string(s, '$.metric.instance'), 'unknown') AS entity,
+         unnest(json_extract(s, '$.values[*]')) AS p
+  FROM one)
+SELECT response_id, site, series_index, entity,
+       make_timestamp(CAST(trunc(CAST(json_extract_string(p, '$[0]') AS DOUBLE) * 1e6) AS BIGINT)) AS ts,
+       """ + _PAYLOAD_VALUE.format("json_extract_string(p, '$[1]')") + """ AS value
+FROM pairs
+"""
+
+FLATTEN_INSTANT_RESULTS_SQL = """
+WITH parsed AS (
+  SELECT response_id, site, fetched_at,
+         json_valid(body) AND json_extract_string(body, '$.status') = 'success' AS success,
+         """ + _PAYLOAD_VALUE.format(
+    "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.data.result[0].value[1]') END") + """ AS v
+  FROM range_responses WHERE query_kind = 'instant'),
+judged AS (SELECT *, coalesce(success AND v IS NOT NULL AND isfinite(v), false) AS ok FROM parsed)
+SELECT response_id, site, fetched_at, CASE WHEN ok THEN v ELSE 0.0 END AS value, ok FROM judged
+"""
+
+EXTRACT_THROUGHPUT_SQL = """
+WITH parsed AS (
+  SELECT report_id, site, ts, parallel_streams,
+         CASE WHEN json_valid(body)
+              THEN try_cast(json_extract_string(body, '$.end.sum_received.bits_per_second') AS DOUBLE)
+         END AS bps
+  FROM iperf_reports),
+judged AS (SELECT *, coalesce(bps IS NOT NULL AND NOT isnan(bps), false) AS usable FROM parsed)
+SELECT report_id, site, ts, parallel_streams,
+       CASE WHEN usable THEN round(bps / 1e6, 2) ELSE 0.0 END AS mbps, NOT usable AS failed
+FROM judged
+"""
