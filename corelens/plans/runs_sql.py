@@ -249,3 +249,11 @@ SELECT report_id, site, ts, parallel_streams,
        CASE WHEN usable THEN round(bps / 1e6, 2) ELSE 0.0 END AS mbps, NOT usable AS failed
 FROM judged
 """
+
+INGEST_SCENARIO_RUNS_SQL = f"""
+WITH {_MEASURED}
+SELECT * FROM measured
+WHERE NOT (coalesce(cpu_upf_pct < 0 OR cpu_upf_pct > 200, false)
+           OR coalesce(upf_replicas < 0 OR upf_replicas > 10, false)
+           OR coalesce(ue_count < 0, false))
+"""

@@ -135,3 +135,14 @@ SELECT site, make_timestamp(tick) AS tick,
        least(100.0, 100.0 * (1 - coalesce(fail, 0) / greatest(ok, 1.0))) AS success_pct
 FROM per_site WHERE ok IS NOT NULL
 """
+
+INGEST_METRIC_SAMPLES_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + _KEPT_ENTRIES + """,
+logged AS (SELECT DISTINCT site FROM intervals)
+SELECT s.ts, s.site, s.metric_name, s.entity, s.namespace, s.value,
+       CASE WHEN l.site IS NULL THEN 'unknown' ELSE coalesce(i.load_phase, 'pre_test') END AS load_phase,
+       CAST(s.ts AS DATE) AS date
+FROM fs s
+LEFT JOIN logged l ON l.site = s.site
+LEFT JOIN intervals i ON i.site = s.site AND s.ts >= i.valid_from
+                     AND (i.valid_to IS NULL OR s.ts < i.valid_to)
+"""
