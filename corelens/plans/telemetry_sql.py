@@ -146,3 +146,50 @@ LEFT JOIN logged l ON l.site = s.site
 LEFT JOIN intervals i ON i.site = s.site AND s.ts >= i.valid_from
                      AND (i.valid_to IS NULL OR s.ts < i.valid_to)
 """
+
+# Alert conditions as (rule, site, entity, tick) rows where the condition holds, and the
+# rule table: name, hold and evaluation step in seconds.
+_CONDITIONS = (FINITE_SAMPLES_CTE + ","
+               + rate_cte("r30", "'container_cpu_usage_seconds_total'", 30) + ","
+               + rate_cte("r120", "'container_cpu_usage_seconds_total'", 120) + ","
+               + rate_cte("i300", "'kube_pod_container_status_restarts_total'", 300) + ","
+               + _GRID + """,
+at_max AS (
+  SELECT c.site, c.entity, c.tick, c.value >= m.value AS hit
+  FROM grid c JOIN grid m ON m.site = c.site AND m.entity = c.entity AND m.tick = c.tick
+  WHERE c.metric_name = 'kube_horizontalpodautoscaler_status_current_replicas'
+    AND m.metric_name = 'kube_horizontalpodautoscaler_spec_max_replicas'),
+rules(rule, hold_s, step_s) AS (
+  VALUES ('upf_cpu', 30, 15), ('upf_at_max', 60, 15), ('pod_cpu', 60, 30),
+         ('pod_restart', 0, 30), ('hpa_at_max', 120, 30)),
+conditions AS (
+  SELECT 'upf_cpu' AS rule, site, '' AS entity, tick FROM r30
+  WHERE split_part(entity, '-', 1) = 'upf' GROUP BY site, tick HAVING sum(increase / 30) > 0.35
+  UNION ALL
+  SELECT 'upf_at_max', site, entity, tick FROM at_max WHERE hit
+  UNION ALL
+  SELECT 'pod_cpu', site, entity, tick FROM r120 WHERE tick % 30000000 = 0 AND increase / 120 > 0.8
+  UNION ALL
+  SELECT 'pod_restart', site, entity, tick FROM i300 WHERE tick % 30000000 = 0 AND increase > 0
+  UNION ALL
+  SELECT 'hpa_at_max', site, entity, tick FROM at_max WHERE hit AND tick % 30000000 = 0)""")
+
+HELD_ALERTS_SQL = "WITH " + _CONDITIONS + """,
+last_tick AS (SELECT site, max(us) AS hi FROM fs GROUP BY site),
+islands AS (
+  SELECT c.rule, c.site, c.entity, c.tick, r.hold_s, r.step_s,
+         c.tick / (r.step_s * 1000000)
+           - row_number() OVER (PARTITION BY c.rule, c.site, c.entity ORDER BY c.tick) AS island
+  FROM conditions c JOIN rules r ON r.rule = c.rule),
+episodes AS (
+  SELECT rule, site, entity, min(tick) AS since, max(tick) AS last_true,
+         any_value(hold_s) AS hold_s, any_value(step_s) AS step_s
+  FROM islands GROUP BY rule, site, entity, island)
+SELECT e.rule, e.site, e.entity, make_timestamp(e.since) AS active_since,
+       CASE WHEN e.since + e.hold_s * 1000000 <= e.last_true
+            THEN make_timestamp(e.since + e.hold_s * 1000000) END AS fired_at,
+       CASE WHEN e.last_true + e.step_s * 1000000
+                 <= CAST(floor(l.hi / (e.step_s * 1e6)) AS BIGINT) * e.step_s * 1000000
+            THEN make_timestamp(e.last_true + e.step_s * 1000000) END AS ended_at
+FROM episodes e JOIN last_tick l ON l.site = e.site
+"""
