@@ -1,11 +1,21 @@
 """The closed scaling loop evaluated every 30 s per site.
 
-For each window it scores the data-plane CPU against the site's recent
-windows, reacts to an anomaly by adding a replica, pre-scales when the
-device-count trend over the recent history would exceed the capacity of the
-current replicas, classifies the state by the fallback rule and records the
-decision with its reason.  Everything is window arithmetic over the snapshot
-and history tables, partitioned by site.
+Each window is scored, reacted to and logged, whatever the outcome:
+
+* anomaly: the window's data-plane CPU is a z-score outlier against the
+  site's previous windows;
+* reaction: on an anomaly the target is one replica more than observed, or
+  the maximum when the observed count is unknown or not positive, clamped to
+  [1, maximum]; the loop never scales down;
+* pre-scaling: with at least six device counts in the history, the trend of
+  the history is projected six windows ahead; a peak above the device limit
+  while the replicas after the reaction are below the pre-scale level raises
+  the target to that level;
+* state: HIGH-LOAD when CPU reaches 70% or many replicas serve many devices,
+  else IDLE.
+
+Everything is window arithmetic over the snapshot and history tables,
+partitioned by site.
 """
 
 from __future__ import annotations
@@ -14,14 +24,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Loop parameters: trailing windows for the CPU baseline, z-score that counts
-# as an anomaly, forecast horizon in windows, devices one replica serves,
-# replica bounds, and the CPU share below which an idle site may scale down.
+# as an anomaly, forecast horizon in windows, replica bounds, the device peak
+# that triggers pre-scaling and the replica level it scales to.
 BASELINE_WINDOWS = 20
 ANOMALY_Z = 3.0
 HORIZON = 6
-DEVICES_PER_REPLICA = 50.0
-MIN_REPLICAS, MAX_REPLICAS = 1.0, 10.0
-SCALE_DOWN_CORES = 0.2
+MIN_REPLICAS, MAX_REPLICAS = 1.0, 5.0
+PRESCALE_DEVICES, PRESCALE_REPLICAS = 150.0, 3.0
 HIGH_CPU_PCT, HIGH_REPLICAS, HIGH_DEVICES = 70.0, 4.0, 100.0
 
 DECISION_COLUMNS = ["site", "window_start", "cpu_cores", "replicas", "anomaly_z", "anomaly",
@@ -55,19 +64,23 @@ def scaling_decisions(snapshots: DataFrame, history: DataFrame) -> DataFrame:
         "anomaly", F.coalesce(F.col("anomaly_z") >= ANOMALY_Z, F.lit(False)))
     high = ((F.col("cpu_cores") * 100.0 >= HIGH_CPU_PCT)
             | ((F.col("replicas") >= HIGH_REPLICAS) & (F.coalesce(devices, F.lit(0.0)) >= HIGH_DEVICES)))
-    need = F.ceil(F.col("forecast_peak") / DEVICES_PER_REPLICA).cast("double")
-    up = F.least(F.col("replicas") + 1.0, F.lit(MAX_REPLICAS))
-    pre = F.least(F.greatest(need, F.col("replicas")), F.lit(MAX_REPLICAS))
-    down = F.greatest(F.col("replicas") - 1.0, F.lit(MIN_REPLICAS))
-    prescale = F.col("forecast_peak") > F.col("replicas") * DEVICES_PER_REPLICA
-    idle_down = (~high) & (F.col("cpu_cores") < SCALE_DOWN_CORES) & (F.col("replicas") > MIN_REPLICAS)
-    action = (F.when(F.col("anomaly"), "scale-up").when(prescale, "pre-scale")
-              .when(idle_down, "scale-down").otherwise("hold"))
-    target = (F.when(F.col("anomaly"), up).when(prescale, pre)
-              .when(idle_down, down).otherwise(F.col("replicas")))
-    reason = (F.when(F.col("anomaly"), F.format_string("cpu z=%.2f", F.col("anomaly_z")))
-              .when(prescale, F.format_string("device trend %.1f", F.col("forecast_peak")))
-              .when(idle_down, F.lit("idle with spare replicas")).otherwise(F.lit("steady")))
+    observed = F.col("replicas")
+    reacted = F.when(observed.isNull() | (observed <= 0), F.lit(MAX_REPLICAS)).otherwise(
+        F.least(observed + 1.0, F.lit(MAX_REPLICAS)))
+    reacted = F.least(F.greatest(reacted, F.lit(MIN_REPLICAS)), F.lit(MAX_REPLICAS))
+    after = F.when(F.col("anomaly"), reacted).otherwise(observed)
+    prescale = F.coalesce((F.col("forecast_peak") > PRESCALE_DEVICES)
+                          & (after < PRESCALE_REPLICAS), F.lit(False))
+    action = (F.when(F.col("anomaly") & prescale, "scale-up, pre-scale")
+              .when(F.col("anomaly"), "scale-up").when(prescale, "pre-scale")
+              .otherwise("no action"))
+    target = F.when(prescale, F.lit(PRESCALE_REPLICAS)).otherwise(after)
+    reason = (F.when(F.col("anomaly") & prescale,
+                     F.format_string("cpu z=%.2f; device peak %.1f", F.col("anomaly_z"),
+                                     F.col("forecast_peak")))
+              .when(F.col("anomaly"), F.format_string("cpu z=%.2f", F.col("anomaly_z")))
+              .when(prescale, F.format_string("device peak %.1f", F.col("forecast_peak")))
+              .otherwise(F.lit("within limits")))
     return j.select("site", "window_start", "cpu_cores", "replicas", "anomaly_z", "anomaly",
                     "forecast_peak", F.when(high, "HIGH-LOAD").otherwise("IDLE").alias("state"),
                     action.alias("action"), target.alias("target_replicas"),
