@@ -207,6 +207,10 @@ def bootstrap_sums(rows: DataFrame, keys: list[str], row_id: Column,
     resampled empty.  All draws are hashes of (seed, key, row, replicate),
     independent of partitioning.
     """
+    internal = {"_rid", "_n", "_w", "_slot", "_draw", "replicate", "draws"}
+    clash = internal.intersection(sums)
+    if clash:
+        raise ValueError(f"sum names collide with working columns: {sorted(clash)}")
     base = rows.select(*keys, row_id.alias("_rid"), *[c.alias(k) for k, c in sums.items()])
     sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     sized = base.join(F.broadcast(sizes) if len(keys) else sizes, keys)
@@ -220,15 +224,15 @@ def bootstrap_sums(rows: DataFrame, keys: list[str], row_id: Column,
                 .agg(F.sum("_w").cast("double").alias("draws"),
                      *[F.sum(F.col(k) * F.col("_w")).alias(k) for k in sums]))
     small = sized.filter(F.col("_n") < exact_below)
-    pos = small.withColumn("_pos", F.row_number().over(
+    slots = small.withColumn("_slot", F.row_number().over(
         Window.partitionBy(*keys).orderBy("_rid")) - 1)
     draws = (sizes.filter(F.col("_n") < exact_below)
              .select(*keys, "_n", reps)
              .select(*keys, "_n", "replicate",
-                     F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_j")))
-    draws = draws.withColumn("_pos", F.pmod(F.xxhash64(
-        F.lit(seed), *key_hash, F.col("replicate"), F.col("_j")), F.col("_n")))
-    exact = (draws.join(pos.drop("_n"), keys + ["_pos"])
+                     F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_draw")))
+    draws = draws.withColumn("_slot", F.pmod(F.xxhash64(
+        F.lit(seed), *key_hash, F.col("replicate"), F.col("_draw")), F.col("_n")))
+    exact = (draws.join(slots.drop("_n"), keys + ["_slot"])
              .groupBy(*keys, "replicate")
              .agg(F.count(F.lit(1)).cast("double").alias("draws"),
                   *[F.sum(F.col(k)).alias(k) for k in sums]))

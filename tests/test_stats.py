@@ -90,3 +90,29 @@ def test_bootstrap_mean_interval_covers_the_mean(values):
     for r in rows:
         g = _groups()[r.scenario] + 1e6
         assert r.lo <= g.mean() <= r.hi
+
+
+def test_bootstrap_rates_match_a_resampling_bootstrap(spark):
+    from datetime import datetime, timedelta
+
+    from corelens.operators.detection import bootstrap_rates
+    rng = np.random.default_rng(8)
+    y = (rng.random(45) < 0.4).astype(int)
+    f = np.where(y == 1, rng.random(45) < 0.3, rng.random(45) < 0.05).astype(int)
+    t0 = datetime(2026, 3, 2)
+    df = spark.createDataFrame([("s", t0 + timedelta(minutes=i), int(a), int(b)) for i, (a, b) in enumerate(zip(y, f))],
+                               "site string, bucket timestamp, anomaly_label int, label int")
+    got = {r.metric: r for r in bootstrap_rates(df, replicates=1000).collect()}
+    idx = rng.integers(0, len(y), size=(20000, len(y)))
+    yy, ff = y[idx], f[idx]
+    for metric, num, den in [("recall", ((yy == 1) & (ff == 1)).sum(1), (yy == 1).sum(1)),
+                             ("fpr", ((yy == 0) & (ff == 1)).sum(1), (yy == 0).sum(1))]:
+        vals = np.where(den > 0, num / np.maximum(den, 1), 0.0)
+        lo, hi = np.percentile(vals, [2.5, 97.5])
+        assert abs(got[metric].lo - lo) <= 0.03 and abs(got[metric].hi - hi) <= 0.03, metric
+
+
+def test_bootstrap_sums_reject_working_column_names(values):
+    from pyspark.sql import functions as F
+    with pytest.raises(ValueError):
+        stats.bootstrap_sums(values, ["scenario"], F.col("snapshot_id"), {"_slot": F.col("v")}, 10, 1)
