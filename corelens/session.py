@@ -45,8 +45,10 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local run, a fresh local
-    folder is created and registered.
+    directory).  Only when neither is set and the master is local, as in a
+    local run, a fresh local folder is created and registered; on a cluster a
+    machine-local folder would not survive a lost executor, so an unset
+    setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,8 +57,10 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return sc.getCheckpointDir()
 
 
