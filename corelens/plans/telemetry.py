@@ -73,8 +73,8 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Parse, resolve, tag, deduplicate and write the clean sample table.
 
     Writes ``clean`` partitioned by metric_name and date, ``quarantine`` with
-    the reason of each unusable row and ``gaps`` (the scrape-gap audit) under
-    ``out_dir``.  ``dates`` (inclusive ISO bounds) limits a rerun to those
+    the reason of each unusable row and ``gaps`` (the scrape-gap audit, by the
+    date of each gap's end) under ``out_dir``.  ``dates`` (inclusive ISO bounds) limits a rerun to those
     days; with dynamic partition overwrite only their partitions are replaced.
     Returns the clean table as read back from storage.
     """
@@ -91,7 +91,8 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
     clean.write.mode("overwrite").partitionBy("metric_name", "date").parquet(f"{out_dir}/clean")
     (bad.withColumn("date", F.to_date("ts"))
      .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/quarantine"))
-    audit.find_gaps(good).write.mode("overwrite").parquet(f"{out_dir}/gaps")
+    (audit.find_gaps(good).withColumn("date", F.to_date("gap_end"))
+     .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/gaps"))
     table = spark.read.parquet(f"{out_dir}/clean")
     return table.select("ts", "site", "metric_name", "entity", "namespace", "value",
                         "load_phase", "date")
