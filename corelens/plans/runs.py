@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corelens.operators import parsing, runs
+from corelens.functions.values import is_finite, parse_value
+from corelens.operators import counters, live, parsing, runs
+from corelens.operators.cleaning import finite_series_samples
+from corelens.operators.phases import clean_phase_log, tag_phase
 from corelens.session import ensure_utc, scratch_path
 from corelens.sources.tables import SCHEMAS, read_table
 
@@ -111,25 +114,20 @@ def p99_values(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(F.col("v").isNotNull()))
 
 
-def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+def assemble_snapshots(spark: SparkSession, base_dir: str, digits: int = 3) -> DataFrame:
     """Run snapshots rebuilt from raw telemetry every 30 s per site.
 
     Phase from the phase log, devices from the amf sessions, data-plane CPU
-    (percent of a core), replicas and restarts from the live snapshot view,
+    (percent of a core), replicas and restarts as in the live snapshot view,
     and probe latency percentiles of the last probe of the site in the window.
+    Measures are rounded to ``digits``; a measure with no reading stays NULL.
     """
-    from corelens.operators import counters, live
-    from corelens.operators.cleaning import finite_series_samples
-    from corelens.operators.phases import clean_phase_log, tag_phase
-    from corelens.functions.values import is_finite, parse_value
-
     raw = table(spark, base_dir, "metric_samples")
     samples = finite_series_samples(raw)
     parsed = raw.select("site", "ts", parse_value("value").alias("value"))
     bounds = counters.site_tick_bounds(parsed.filter(is_finite("value")), 15)
-    snaps = live.snapshots(samples, bounds)
-    devices = live.ue_history(samples, keep=1).select(
-        "site", "window_start", F.element_at("history", -1).alias("ue_count"))
+    snaps = live.snapshots(samples, bounds, defaults=False)
+    devices = live.device_counts(samples).withColumnRenamed("value", "ue_count")
     probes = parsing.latency_percentiles(extract_probe_rtts(spark, base_dir))
     probe_site = table(spark, base_dir, "probe_logs").select("probe_id", "site")
     lat = (probes.join(probe_site, "probe_id")
@@ -141,11 +139,12 @@ def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     j = (snaps.join(devices, ["site", "window_start"], "left")
          .join(lat, ["site", "window_start"], "left"))
     tagged = tag_phase(j, phases, ts_col="window_start")
+    measures = [(F.col("cpu_cores") * 100.0, "cpu_upf_pct"), (F.col("replicas"), "upf_replicas"),
+                (F.col("restarts"), "pod_restarts"), (F.col("_l.p50"), "lat_p50_ms"),
+                (F.col("_l.p95"), "lat_p95_ms"), (F.col("_l.p99"), "lat_p99_ms")]
     return tagged.select(
         "site", F.col("window_start").alias("ts"), "load_phase", "ue_count",
-        (F.col("cpu_cores") * 100.0).alias("cpu_upf_pct"), F.col("replicas").alias("upf_replicas"),
-        F.col("restarts").alias("pod_restarts"), F.col("_l.p50").alias("lat_p50_ms"),
-        F.col("_l.p95").alias("lat_p95_ms"), F.col("_l.p99").alias("lat_p99_ms"), "imputed")
+        *[F.round(c, digits).alias(name) for c, name in measures], "imputed")
 
 
 def severity_bands(spark: SparkSession, base_dir: str) -> DataFrame:
