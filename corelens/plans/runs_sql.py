@@ -233,8 +233,8 @@ WITH parsed AS (
          """ + _PAYLOAD_VALUE.format(
     "CASE WHEN json_valid(body) THEN json_extract_string(body, '$.data.result[0].value[1]') END") + """ AS v
   FROM range_responses WHERE query_kind = 'instant'),
-judged AS (SELECT *, coalesce(success AND v IS NOT NULL AND isfinite(v), false) AS ok FROM parsed)
-SELECT response_id, site, fetched_at, CASE WHEN ok THEN v ELSE 0.0 END AS value, ok FROM judged
+checked AS (SELECT *, coalesce(success AND v IS NOT NULL AND isfinite(v), false) AS ok FROM parsed)
+SELECT response_id, site, fetched_at, CASE WHEN ok THEN v ELSE 0.0 END AS value, ok FROM checked
 """
 
 EXTRACT_THROUGHPUT_SQL = """
@@ -244,10 +244,10 @@ WITH parsed AS (
               THEN try_cast(json_extract_string(body, '$.end.sum_received.bits_per_second') AS DOUBLE)
          END AS bps
   FROM iperf_reports),
-judged AS (SELECT *, coalesce(bps IS NOT NULL AND NOT isnan(bps), false) AS usable FROM parsed)
+checked AS (SELECT *, coalesce(bps IS NOT NULL AND NOT isnan(bps), false) AS usable FROM parsed)
 SELECT report_id, site, ts, parallel_streams,
        CASE WHEN usable THEN round(bps / 1e6, 2) ELSE 0.0 END AS mbps, NOT usable AS failed
-FROM judged
+FROM checked
 """
 
 INGEST_SCENARIO_RUNS_SQL = f"""
