@@ -26,13 +26,19 @@ HPA_MAX = "kube_horizontalpodautoscaler_spec_max_replicas"
 MICROS = 1_000_000
 
 
+# White space stripped from text ends: blank, tab, line feed, carriage return, form feed,
+# vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(text: Column | str) -> Column:
     """Text without leading and trailing white space (blanks, tabs, line breaks).
 
     ``trim`` removes blanks only; logs written by shell tools also carry tabs.
+    ``btrim`` with an explicit set is a plain scan, far cheaper than a regex.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_value(text: Column | str) -> Column:
