@@ -18,14 +18,22 @@ from corelens.functions.values import MICROS, ceil_to, floor_to, from_micros, mi
 SERIES = ["site", "metric_name", "entity"]
 
 
+def site_time_range(samples: DataFrame) -> DataFrame:
+    """One row per site: first and last sample time (``_lo``, ``_hi``)."""
+    return samples.groupBy("site").agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+
+
+def ticks_of_range(time_range: DataFrame, step_s: int) -> DataFrame:
+    """One row per site: first and last tick (epoch micros) of a ``site_time_range``."""
+    step_us = step_s * MICROS
+    return time_range.select("site",
+                             ceil_to(micros("_lo"), step_us).alias("_first_tick"),
+                             floor_to(micros("_hi"), step_us).alias("_last_tick"))
+
+
 def site_tick_bounds(samples: DataFrame, step_s: int = 15) -> DataFrame:
     """One row per site: first and last tick (epoch micros)."""
-    step_us = step_s * MICROS
-    return (samples.groupBy("site")
-            .agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
-            .select("site",
-                    ceil_to(micros("_lo"), step_us).alias("_first_tick"),
-                    floor_to(micros("_hi"), step_us).alias("_last_tick")))
+    return ticks_of_range(site_time_range(samples), step_s)
 
 
 def _ordered(samples: DataFrame, keys: list[str]) -> DataFrame:

@@ -148,8 +148,12 @@ def latest_and_peak(spark: SparkSession, base_dir: str, as_of: str | None = None
 
 
 def alert_bounds(spark: SparkSession, base_dir: str) -> tuple[DataFrame, dict[int, DataFrame]]:
-    return finite_samples(spark, base_dir), {15: site_bounds(spark, base_dir, 15),
-                                             30: site_bounds(spark, base_dir, 30)}
+    """Finite samples and the tick ranges of both evaluation steps, from one
+    first/last-time aggregate per site."""
+    raw = raw_samples(spark, base_dir).select("site", "ts", parse_value("value").alias("value"))
+    time_range = counters.site_time_range(raw.filter(is_finite("value")))
+    return finite_samples(spark, base_dir), {15: counters.ticks_of_range(time_range, 15),
+                                             30: counters.ticks_of_range(time_range, 30)}
 
 
 def held_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
