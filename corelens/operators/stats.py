@@ -239,17 +239,25 @@ def bootstrap_sums(rows: DataFrame, keys: list[str], row_id: Column,
     return weighted.unionByName(exact)
 
 
-def bootstrap_mean(values: DataFrame, group: str = "scenario", replicates: int = 1000,
-                   seed: int = 42, level: float = 0.95) -> DataFrame:
-    reps = bootstrap_sums(values, [group], F.col("snapshot_id"), {"_s": F.col("v")},
-                          replicates, seed)
+def bootstrap_interval(values: DataFrame, keys: list[str], v: str, row_id: Column,
+                       replicates: int = 1000, seed: int = 42, level: float = 0.95) -> DataFrame:
+    """Percentile bootstrap interval of the mean of ``v`` per key.
+
+    Columns: keys, mean (exact, full data), lo, hi, half_width.
+    """
+    reps = bootstrap_sums(values, keys, row_id, {"_s": F.col(v)}, replicates, seed)
     tail = (1.0 - level) / 2.0
     ci = (reps.withColumn("_m", F.try_divide(F.col("_s"), F.col("draws")))
-          .groupBy(group).agg(F.percentile("_m", tail).alias("lo"),
+          .groupBy(*keys).agg(F.percentile("_m", tail).alias("lo"),
                               F.percentile("_m", 1.0 - tail).alias("hi")))
-    exact = values.groupBy(group).agg(F.avg("v").alias("mean"))
-    return exact.join(ci, group).select(group, "mean", "lo", "hi",
-                                        ((F.col("hi") - F.col("lo")) / 2.0).alias("half_width"))
+    exact = values.groupBy(*keys).agg(F.avg(v).alias("mean"))
+    return exact.join(ci, keys).select(*keys, "mean", "lo", "hi",
+                                       ((F.col("hi") - F.col("lo")) / 2.0).alias("half_width"))
+
+
+def bootstrap_mean(values: DataFrame, group: str = "scenario", replicates: int = 1000,
+                   seed: int = 42, level: float = 0.95) -> DataFrame:
+    return bootstrap_interval(values, [group], "v", F.col("snapshot_id"), replicates, seed, level)
 
 
 def bootstrap_difference(values: DataFrame, group: str = "scenario", low_max: float = 2.0,
