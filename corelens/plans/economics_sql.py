@@ -94,3 +94,20 @@ SELECT site, rate, monthly_saving,
         WHERE m * monthly_saving - migration_usd >= 0) AS first_month
 FROM swept
 """
+
+TCO_BREAKDOWN_SQL = "WITH " + _OPTION_COSTS + """,
+parts AS (
+  SELECT site, 'hardware' AS option, 'purchase' AS category,
+         capex_usd * (1 + CASE WHEN refresh_year BETWEEN 1 AND 5 THEN 1 ELSE 0 END) AS usd
+  FROM totals
+  UNION ALL
+  SELECT site, 'hardware', 'maintenance', maintenance_rate * capex_usd * 5 FROM totals
+  UNION ALL
+  SELECT site, option, 'migration', migration_usd FROM costs
+""" + "".join(f"  UNION ALL\n  SELECT site, option, '{c}', {c} * 60 FROM costs\n"
+              for c in ["control_plane", "base_nodes", "upf_nodes", "storage", "transfer",
+                        "monitoring"]) + """)
+SELECT site, option, category, usd AS total_usd,
+       usd / sum(usd) OVER (PARTITION BY site, option) AS share
+FROM parts
+"""

@@ -257,3 +257,35 @@ WHERE NOT (coalesce(cpu_upf_pct < 0 OR cpu_upf_pct > 200, false)
            OR coalesce(upf_replicas < 0 OR upf_replicas > 10, false)
            OR coalesce(ue_count < 0, false))
 """
+
+
+def _band(col: str, low: float, high: float) -> str:
+    return (f"CASE WHEN {col} IS NULL THEN NULL WHEN {col} >= {high} THEN 'red' "
+            f"WHEN {col} >= {low} THEN 'yellow' ELSE 'green' END AS {col}_band")
+
+
+SEVERITY_BANDS_SQL = f"""
+SELECT snapshot_id, run_id, site, scenario, ts,
+       {_band('cpu_upf_pct', 50, 80)},
+       {_band('ue_count', 5, 20)},
+       {_band('upf_replicas', 2, 4)}
+FROM snapshots
+"""
+
+_TIMELINE_MEASURES = ["cpu_upf_pct", "upf_replicas", "pod_restarts", "lat_p50_ms", "lat_p95_ms",
+                      "lat_p99_ms"]
+
+SCENARIO_TIMELINE_SQL = """
+SELECT snapshot_id, run_id, site, scenario, ts, phase,
+       (epoch_us(ts) - min(epoch_us(ts)) OVER (PARTITION BY run_id)) / 60e6 AS elapsed_min,
+       """ + ",\n       ".join(
+    f"coalesce({m}, last_value({m} IGNORE NULLS) OVER back, first_value({m} IGNORE NULLS) OVER ahead) AS {m}"
+    for m in _TIMELINE_MEASURES) + """,
+       CAST(""" + " + ".join(f"CAST({m} IS NULL AS INTEGER)" for m in _TIMELINE_MEASURES) + """ AS INTEGER)
+         AS n_filled
+FROM snapshots
+WINDOW back AS (PARTITION BY run_id ORDER BY ts, snapshot_id
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       ahead AS (PARTITION BY run_id ORDER BY ts, snapshot_id
+                 ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""

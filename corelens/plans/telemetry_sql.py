@@ -193,3 +193,10 @@ SELECT e.rule, e.site, e.entity, make_timestamp(e.since) AS active_since,
             THEN make_timestamp(e.last_true + e.step_s * 1000000) END AS ended_at
 FROM episodes e JOIN last_tick l ON l.site = e.site
 """
+
+FIRST_BREACH_SQL = "WITH " + _KEPT_ENTRIES + """
+SELECT site, 'C_high' AS load_phase, min(valid_from) AS ts, arg_min(upf_replicas, valid_from) AS upf_replicas
+FROM intervals
+WHERE load_phase = 'C_high' AND upf_replicas IS NOT NULL AND upf_replicas <> 1
+GROUP BY site
+"""
