@@ -298,3 +298,10 @@ FROM detection
 UNION ALL
 SELECT site, 'fpr', fpr, CAST(0.15 AS DOUBLE), fpr <= 0.15 FROM detection
 """
+
+CUMULATIVE_PACKETS_SQL = "WITH " + FEATURE_ROWS_CTE + """
+SELECT site, bucket, sum(gtp_in_pps * 60) OVER w AS packets_in,
+       sum(gtp_out_pps * 60) OVER w AS packets_out
+FROM features
+WINDOW w AS (PARTITION BY site ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
