@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from corelens.functions.values import bucket_of, component_of, entity_of, parse_value
+from corelens.functions.values import bucket_of, component_of, entity_of, parse_value, strip_ws
 from corelens.operators.cleaning import clean_samples, finite_series_samples
 
 TEXTS = ["1.5", " 42 ", "NaN", "nan", "+Inf", "-Inf", "", "n/a", "--", "1.0e+", None, "1e3", "-0.25"]
@@ -59,3 +59,9 @@ def test_bucket_is_left_closed_and_epoch_aligned(spark):
     got = [r.b for r in df.select(bucket_of("ts", 60).alias("b")).orderBy("b").collect()]
     assert got == [datetime(2026, 3, 2, 0, 0), datetime(2026, 3, 2, 0, 1)]
     assert df.select(F.count("ts")).first()[0] == 2
+
+
+def test_phase_names_and_values_lose_tabs_as_well_as_blanks(spark):
+    df = spark.createDataFrame([("D_recovery\t",), ("  B_moderate ",), ("\t 7\n",)], "t string")
+    assert [r[0] for r in df.select(strip_ws("t")).collect()] == ["D_recovery", "B_moderate", "7"]
+    assert [r[0] for r in df.select(parse_value("t")).collect()] == [None, None, 7.0]
