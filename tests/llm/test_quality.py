@@ -10,7 +10,7 @@ def documents(spark, n=240):
     for k in range(n):
         bad = k % 3 == 0
         text = " ".join(w + "###" for w in invented(k, 60).split()) if bad else invented(k, 60)
-        rows.append((k, text, "h2" if bad and k % 4 else f"h{k % 2}", f"p{k % 5}", int(not bad)))
+        rows.append((k, text, "h2" if bad and k % 4 else f"h{k // 2 % 2}", f"p{k % 5}", int(not bad)))
     return spark.createDataFrame(rows, "doc_id long, text string, host string, path string, quality int")
 
 
