@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from corelens.llm.texts import cut_runs, hash_runs, mix, read_texts, slices, word_classes
 
 #: Measures of a text, each from 0 to 1.
-MEASURES = ("letters", "capitals", "symbols", "exclamations", "richness", "line_copies")
+MEASURES = ("capitals", "symbols", "exclamations", "word_copies")
 BINS = 16
 
 
@@ -28,7 +28,6 @@ def _byte_table(chars: str) -> np.ndarray:
     return np.isin(np.arange(256), list(chars.encode()))
 
 
-LETTERS = np.array([chr(b).isalpha() or b >= 0x80 for b in range(256)])
 CAPITALS = _byte_table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SYMBOLS = _byte_table("#*$%&|<>{}[]=_~^\\@+")
 
@@ -41,18 +40,17 @@ def _distinct_share(data: np.ndarray, runs, n: int) -> tuple[np.ndarray, np.ndar
 
 
 def measure(column: pa.Array) -> pa.Array:
-    """The bin of each measure, one list per text; a text without words gets the lowest bins."""
+    """The bin of each measure, one list per text."""
     out = []
     for part in slices(column):
         texts = read_texts(part)
         n, size = len(texts), np.maximum(np.diff(texts.offsets), 1)
         share = lambda table: np.diff(np.append(0, np.cumsum(table[texts.data]))[texts.offsets]) / size
         words, distinct = _distinct_share(texts.data, cut_runs(texts, word_classes()[texts.data]), n)
-        lines, different = _distinct_share(texts.data, cut_runs(texts, word_classes(b"\n")[texts.data]), n)
         values = np.stack([
-            share(LETTERS), share(CAPITALS), share(SYMBOLS), share(_byte_table("!")),
-            np.log1p(distinct) / np.log1p(np.maximum(words, 1)), 1 - different / np.maximum(lines, 1)], axis=1)
-        out.append(np.minimum(np.sqrt(values) * BINS, BINS - 1).astype(np.int32))
+            share(CAPITALS), share(SYMBOLS), share(_byte_table("!")),
+            1 - np.log1p(distinct) / np.log1p(np.maximum(words, 1))], axis=1)
+        out.append(np.minimum(np.sqrt(np.clip(values, 0, 1)) * BINS, BINS - 1).astype(np.int32))
     flat = np.concatenate(out) if out else np.zeros((0, len(MEASURES)), np.int32)
     return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, len(MEASURES), dtype=np.int32), flat.ravel())
 

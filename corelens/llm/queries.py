@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corelens.llm import neardup, packing, quality, toxicity
+from corelens.llm import fertility, nearest, neardup, packing, quality, sharding, toxicity
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -46,3 +46,27 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near-duplicate documents that each document belongs to."""
     return neardup.near_duplicates(read(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document in one of 40 shards with equal row counts and the same mixture of sources."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "source")
+    text = F.coalesce("text", F.lit(""))
+    return sharding.interleave(docs, 40).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings most like every fiftieth one, by inner product of components in steps of 1/256."""
+    rows = read(spark, base_dir, "embeddings").where(nearest.finite(F.col("embedding")))
+    vectors = rows.select(F.col("vec_id").alias("id"), F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    found = nearest.search(vectors, vectors.where("id % 50 = 0"), 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def check_fertility(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass rules on repetition and on how a public vocabulary takes them apart."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    return fertility.judge(docs, vocabulary("piece_bpe_32k.model"))
