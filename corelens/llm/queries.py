@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corelens.llm import fertility, nearest, neardup, packing, quality, sharding, toxicity
+from corelens.llm import (fertility, licenses, nearest, neardup, packing, quality, sharding, suffixtree, toxicity,
+                           unigrams, viterbi)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -70,3 +71,29 @@ def check_fertility(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents pass rules on repetition and on how a public vocabulary takes them apart."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
     return fertility.judge(docs, vocabulary("piece_bpe_32k.model"))
+
+
+def round_trip_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece ids of every document under a public vocabulary, and whether they decode to the very same text."""
+    path = vocabulary("piece_bpe_32k.model")
+    coded = read(spark, base_dir, "documents").select("doc_id", "text", viterbi.encode(F.col("text"), path).alias("ids"))
+    text = F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
+                        (viterbi.decode(F.col("ids"), path) == text).alias("same_text"))
+
+
+def score_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely every document is under a suffix tree and under word frequencies, learned from six sevenths of them."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2).withColumn("train", ~F.col("held_out"))
+    model = suffixtree.learn(docs.where("train"))
+    scored = docs.select("doc_id", "held_out", suffixtree.log_probability(spark, F.col("text"), model).alias("score"))
+    base = unigrams.word_scores(docs, "train")
+    return scored.join(base, "doc_id").select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = licenses.find_licenses(read(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", F.col("phrases").alias("n_base"), "first_word", "last_word",
+                        F.col("phrase_labels").alias("base_labels"), "labels", "score")

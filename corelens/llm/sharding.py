@@ -16,16 +16,17 @@ from corelens.session import scratch_path
 CELL_ROWS = 2000
 
 
-def _rank(rows: DataFrame, group: str, place: str, ties: list[str]) -> DataFrame:
+def _rank(rows: DataFrame, group: str, place: str, ties: list[str], cells: int) -> DataFrame:
     """Add ``rank`` (from 0) and ``total`` of each group, in order of ``place``, which lies evenly in [0, 1).
 
-    Each group is cut into cells by ``place``, so that a large group is ranked by many tasks.
+    Every group is cut into cells by ``place``, so that a large group is ranked by many
+    tasks.  Only rows per cell meet by group.
     """
-    sizes = rows.groupBy(group).agg(F.count("*").alias("total"))
-    cut = rows.join(sizes, group).withColumn("cell", F.floor(F.col(place) * F.ceil(F.col("total") / CELL_ROWS)))
-    cells = cut.groupBy(group, "cell").agg(F.count("*").alias("rows"))
-    before = cells.select(group, "cell", (F.sum("rows").over(
-        Window.partitionBy(group).orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)) - F.col("rows")).alias("before"))
+    cut = rows.withColumn("cell", F.floor(F.col(place) * cells))
+    counted = cut.groupBy(group, "cell").agg(F.count("*").alias("rows"))
+    upto = Window.partitionBy(group).orderBy("cell").rowsBetween(Window.unboundedPreceding, 0)
+    before = counted.select(group, "cell", (F.sum("rows").over(upto) - F.col("rows")).alias("before"),
+                            F.sum("rows").over(Window.partitionBy(group)).alias("total"))
     within = F.row_number().over(Window.partitionBy(group, "cell").orderBy(place, *ties))
     return (cut.withColumn("within", within).join(before, [group, "cell"])
             .withColumn("rank", F.col("before") + F.col("within") - 1).drop("cell", "within", "before"))
@@ -43,10 +44,11 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", key: str =
     others = [c for c in docs.columns if c not in ("shard", "slot")]
     slim = docs.select(F.col(key).alias("key"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"))
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / F.lit(2.0**53)
-    ranked = _rank(slim.withColumn("place", shuffled), "source", "place", ["key"])
+    cells = slim.count() // CELL_ROWS + 1
+    ranked = _rank(slim.withColumn("place", shuffled), "source", "place", ["key"], cells)
     path = scratch_path(docs.sparkSession, "interleaved")
     ranked.select("key", "source", ((F.col("rank") + 0.5) / F.col("total")).alias("place"), F.lit(0).alias("all")).write.parquet(path)
-    placed = _rank(docs.sparkSession.read.parquet(path), "all", "place", ["source", "key"])
+    placed = _rank(docs.sparkSession.read.parquet(path), "all", "place", ["source", "key"], cells)
     shard = F.expr(f"rank * {shards} div total")
     places = (placed.withColumn("shard", shard)
               .withColumn("slot", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}"))

@@ -122,15 +122,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class PrefixHashes:
+    """Hashes of any stretch of some bytes, the same in every process and at every place."""
+
+    def __init__(self, data: np.ndarray):
+        up, self.down = _powers(1 << max(20, int(len(data)).bit_length()))
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self.total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.down[start] + (end - start).astype(np.uint64))
+
+
 def hash_runs(data: np.ndarray, runs: Runs) -> np.ndarray:
-    """A 64-bit hash of the bytes of each run, the same in every process."""
-    if not len(runs):
-        return np.zeros(0, np.uint64)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
-    return mix((total[runs.end] - total[runs.start]) * down[runs.start]
-               + (runs.end - runs.start).astype(np.uint64))
+    """A 64-bit hash of the bytes of each run."""
+    return PrefixHashes(data)(runs.start, runs.end) if len(runs) else np.zeros(0, np.uint64)
 
 
 def spans(start: np.ndarray, length: np.ndarray) -> np.ndarray:
