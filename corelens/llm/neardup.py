@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ from corelens.session import scratch_path
 SHINGLE, SIMILAR = 5, 0.8
 #: A pair of similarity 0.8 misses all bands once in 3,000 times.
 BANDS, ROWS = 20, 5
+#: Documents of a band that all others are compared with in a round.
+LEADERS = 4
 #: A prime, so that steps of any length visit every register once; the last one is in no band.
 REGISTERS = 101
 #: Bytes between words: controls, space and ASCII punctuation.
@@ -122,8 +124,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     one row, in the class of their smallest text.  An empty table gives an empty result.
 
     A band shared by many documents doesn't compare them all with each other: each is
-    compared with one leader of the band that isn't in its class yet.  Leaders are drawn
-    anew until a round finds no further link.
+    compared with a few leaders of the band, one from each class found so far but its
+    own.  Leaders are drawn anew until a round finds no further link.
     """
     spark = docs.sparkSession
     root = scratch_path(spark, "near-duplicates")
@@ -139,25 +141,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     rows.join(shared, "band").write.parquet(f"{root}/shared")
     rows = spark.read.parquet(f"{root}/shared")
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    groups = rows.select("id", F.col("id").alias("component")).limit(0)
-    links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    turn = 0
+    (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(rows.select("id").distinct(), "id")
+     .write.parquet(f"{root}/texts"))
+    texts = spark.read.parquet(f"{root}/texts")
+    groups, turn = rows.select("id", F.col("id").alias("component")).limit(0), 0
     while True:
         placed = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        leaders = placed.groupBy("band").agg(F.min_by(
-            F.struct("id", "component"), F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("leader"))
-        pairs = (placed.join(leaders, "band").where("component != leader.component")
-                 .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
-        found = (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b")
-                 .select("a", "b", similarity(F.col("left_text"), F.col("right_text")).alias("similarity"))
-                 .where(F.col("similarity") >= least).select("a", "b"))
-        found.write.parquet(f"{root}/links-{turn}")
-        found = spark.read.parquet(f"{root}/links-{turn}")
-        if found.isEmpty():
+        order = F.xxhash64("id", F.lit(turn))
+        heads = placed.groupBy("band", "component").agg(F.min_by("id", F.struct(order, "id")).alias("leader"))
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("leader", F.lit(turn)), "leader"))
+        leaders = (heads.withColumn("place", place).where(F.col("place") <= LEADERS)
+                   .select("band", "leader", F.col("component").alias("other")))
+        pairs = (placed.join(leaders, "band").where("component != other")
+                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
+        (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b")
+         .select("a", "b", similarity(F.col("left_text"), F.col("right_text")).alias("similarity"))
+         .where(F.col("similarity") >= least).select("a", "b").write.parquet(f"{root}/links/turn={turn}"))
+        if spark.read.parquet(f"{root}/links/turn={turn}").isEmpty():
             break
-        links = links.union(found)
-        groups = components(links)
+        groups = components(spark.read.parquet(f"{root}/links").select("a", "b"))
         turn += 1
     return (signed_rows.join(copies, "whole").select("id", "first", "copies")
             .join(groups.withColumnRenamed("id", "first"), "first", "left")

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corelens.llm.texts import lower_ascii, read_texts, slices
+from corelens.session import scratch_path
 
 #: Longest context in bytes; a gram of one byte more fits into 64 bits.
-DEPTH = 6
+DEPTH = 5
 #: Least share of all positions at which a context stands: there are at most DEPTH / LEAST_SHARE contexts.
 LEAST_SHARE = 5e-6
 #: Least divergence of a context's next bytes from the shorter context's, in bits.
@@ -50,31 +51,45 @@ def read_stream(column: pa.Array) -> Stream:
     return Stream(data, counted, offsets)
 
 
-def count_grams(batches, columns=("gram", "n")):
-    """Grams of ``DEPTH + 1`` bytes of all texts of a task, with their counts."""
-    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+def _grams(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The predicted bytes of some texts with their ``DEPTH`` bytes before, as integers, and their counts."""
+    stream = read_stream(part)
+    code = np.zeros(len(stream.data), np.uint64)
+    for k in range(DEPTH + 1):
+        code[k:] |= stream.data[:len(code) - k].astype(np.uint64) << np.uint64(8 * k)
+    return np.unique(code[stream.counted], return_counts=True)
+
+
+def _add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    grams, back = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+    return grams, np.bincount(back, np.concatenate([n for _, n in parts]), len(grams)).astype(np.int64)
+
+
+def count_grams(batches):
+    """Contexts of every length with their next byte, over all texts of a task, with their counts."""
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for batch in batches:
-        for part in slices(batch.column(0), 8 << 20):
-            stream = read_stream(part)
-            code = np.zeros(len(stream.data), np.uint64)
-            for k in range(DEPTH + 1):
-                code[k:] |= stream.data[:len(code) - k].astype(np.uint64) << np.uint64(8 * k)
-            found, n = np.unique(code[stream.counted], return_counts=True)
-            merged, back = np.unique(np.concatenate([grams, found]), return_inverse=True)
-            grams, counts = merged, np.bincount(back, np.concatenate([counts, n]), len(merged)).astype(np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], list(columns))
+        for part in slices(batch.column(0)):
+            parts.append(_grams(part))
+            if len(parts) > 8:
+                parts = [_add_up(parts)]
+    grams, counts = _add_up(parts)
+    for length in reversed(range(DEPTH + 1)):
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), length, np.int32)), pa.array(grams.view(np.int64)),
+                                          pa.array(counts)], ["length", "gram", "n"])
+        if length:
+            grams, counts = _add_up([(grams & np.uint64((1 << 8 * length) - 1), counts)])
 
 
 def frequent_contexts(texts: DataFrame, text: str = "text") -> DataFrame:
     """``length`` and ``gram`` (context and next byte) with counts ``n``, for every context frequent enough."""
-    grams = texts.select(text).mapInArrow(count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    lengths = F.explode(F.array(*(F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND(
-        (1 << 8 * (k + 1)) - 1).alias("gram")) for k in range(DEPTH + 1)))).alias("x")
-    cut = grams.select(lengths, "n").groupBy("x.length", "x.gram").agg(F.sum("n").alias("n"))
-    cut = cut.withColumn("context", F.shiftrightunsigned("gram", 8))
-    contexts = cut.groupBy("length", "context").agg(F.sum("n").alias("total"))
-    total = contexts.where("length = 0").agg(F.sum("total")).first()[0] or 0
-    return cut.join(contexts.where(F.col("total") >= LEAST_SHARE * total), ["length", "context"]).select("length", "gram", "n")
+    path = scratch_path(texts.sparkSession, "grams")
+    (texts.select(text).mapInArrow(count_grams, "length int, gram long, n long").groupBy("length", "gram")
+     .agg(F.sum("n").alias("n")).withColumn("context", F.shiftrightunsigned("gram", 8)).write.parquet(path))
+    grams = texts.sparkSession.read.parquet(path)
+    total = grams.where("length = 0").agg(F.sum("n")).first()[0] or 0
+    contexts = grams.groupBy("length", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= LEAST_SHARE * total)
+    return grams.join(contexts, ["length", "context"]).select("length", "gram", "n")
 
 
 @dataclass

@@ -14,6 +14,19 @@ from corelens.session import scratch_path
 STRETCH = 8 << 20
 
 
+def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word."""
+    hashes, owners, start = [], [], 0
+    for part in slices(column):
+        texts = read_texts(part)
+        texts = Texts(lower_ascii()[texts.data], texts.offsets)
+        runs = find_runs(texts, word_classes())
+        hashes.append(hash_runs(texts.data, runs))
+        owners.append(runs.text + start)
+        start += len(part)
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
 def _postings(batches):
     """For each word of a stretch: its hash, its uses in training texts, and each text with its uses there."""
     names = ["word", "trained", "keys", "uses"]
@@ -23,12 +36,10 @@ def _postings(batches):
             keys = batch.column(0).slice(start, len(part))
             train = batch.column(2).slice(start, len(part)).to_numpy(zero_copy_only=False).astype(bool)
             start += len(part)
-            texts = read_texts(part)
-            texts = Texts(lower_ascii()[texts.data], texts.offsets)
-            runs = find_runs(texts, word_classes())
-            words, word = np.unique(hash_runs(texts.data, runs), return_inverse=True)
-            pairs, uses = np.unique(word * len(texts) + runs.text, return_counts=True)
-            word, text = pairs // len(texts), pairs % len(texts)
+            hashes, text = _words(part)
+            words, word = np.unique(hashes, return_inverse=True)
+            pairs, uses = np.unique(word * len(part) + text, return_counts=True)
+            word, text = pairs // len(part), pairs % len(part)
             cuts = pa.array(np.append(np.searchsorted(word, np.arange(len(words))), len(word)), pa.int32())
             trained = np.bincount(word, uses * train[text], len(words)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([

@@ -9,19 +9,17 @@ from corelens.llm import suffixtree, unigrams
 from tests.llm.conftest import invented
 
 
-def long_words(seed):
-    """Made-up prose whose words are mostly too long to come twice."""
-    words = invented(seed, 600).lower().replace(".", "").split()
-    return " ".join(a + b for a, b in zip(words[::2], words[1::2]))
-
-
-def test_tree_predicts_unseen_words_better_than_word_counts(spark):
-    docs = spark.createDataFrame([(k, long_words(k), k % 5 > 0) for k in range(200)], "doc_id long, text string, train boolean")
-    model = suffixtree.learn(docs.where("train"))
-    assert np.allclose((10.0 ** model.log10[:, :-1]).sum(1) + 10.0 ** model.log10[:, -1] * (257 - model.after.shape[1]), 1, atol=1e-4)
-    scored = docs.select("doc_id", "train", suffixtree.log_probability(spark, F.col("text"), model).alias("score"))
-    rows = scored.join(unigrams.word_scores(docs, "train"), "doc_id").where("not train").collect()
-    assert len(rows) == 40 and all(r["score"] > r["base_score"] for r in rows)
+def test_contexts_predict_unseen_text_better_than_byte_counts(spark):
+    docs = spark.createDataFrame([(k, invented(k, 300), k % 5 > 0) for k in range(200)], "doc_id long, text string, train boolean")
+    grams = suffixtree.frequent_contexts(docs.where("train"))
+    tree, bytes_alone = (suffixtree.SuffixTree.grow(*(table[c].to_numpy() for c in ("length", "gram", "n")))
+                         for table in (grams.toArrow(), grams.where("length = 0").toArrow()))
+    for model in (tree, bytes_alone):
+        unseen = 257 - model.after.shape[1]
+        assert np.allclose((10.0 ** model.log10[:, :-1]).sum(1) + 10.0 ** model.log10[:, -1] * unseen, 1, atol=1e-4)
+    rows = docs.where("not train").select(suffixtree.log_probability(spark, F.col("text"), tree).alias("tree"),
+                                          suffixtree.log_probability(spark, F.col("text"), bytes_alone).alias("bytes")).collect()
+    assert len(rows) == 40 and all(r["tree"] > 0.7 * r["bytes"] for r in rows)
 
 
 def test_longest_context_in_the_tree_decides(spark):
