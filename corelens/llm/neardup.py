@@ -24,7 +24,7 @@ from corelens.session import scratch_path
 SHINGLE, SIMILAR = 5, 0.8
 #: A pair of similarity 0.8 misses all bands once in 3,000 times.
 BANDS, ROWS = 20, 5
-#: Documents of a band that all others are compared with in a round.
+#: Documents of a band that all others are compared with in a round; the first round, which joins large groups, takes one.
 LEADERS = 4
 #: A prime, so that steps of any length visit every register once; the last one is in no band.
 REGISTERS = 101
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         order = F.xxhash64("id", F.lit(turn))
         heads = placed.groupBy("band", "component").agg(F.min_by("id", F.struct(order, "id")).alias("leader"))
         place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("leader", F.lit(turn)), "leader"))
-        leaders = (heads.withColumn("place", place).where(F.col("place") <= LEADERS)
+        leaders = (heads.withColumn("place", place).where(F.col("place") <= (LEADERS if turn else 1))
                    .select("band", "leader", F.col("component").alias("other")))
         pairs = (placed.join(leaders, "band").where("component != other")
                  .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
