@@ -70,6 +70,25 @@ def read_windows(texts: Texts) -> Words:
     return Words(hashes, trigrams, owner, windows.astype(np.int32), text)
 
 
+def gather_windows(column: pa.Array) -> Words:
+    """Windows of many texts, read slice by slice, with one numbering of words and texts."""
+    parts, starts, start = [], [], 0
+    for part in slices(column):
+        parts.append(read_windows(read_texts(part)))
+        starts.append(start)
+        start += len(part)
+    if not parts:
+        return read_windows(read_texts(column))
+    hashes, first, word = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
+    before = np.cumsum([0, *(len(p.hashes) for p in parts)])
+    owner = np.concatenate([p.trigram_word + b for p, b in zip(parts, before)])
+    kept = np.isin(owner, first)
+    order = np.argsort(word[owner[kept]], kind="stable")
+    windows = [np.append(word[b:c], -1)[p.windows].astype(np.int32) for p, b, c in zip(parts, before, before[1:])]
+    return Words(hashes, np.concatenate([p.trigrams for p in parts])[kept][order], word[owner[kept]][order],
+                 np.concatenate(windows), np.concatenate([p.window_text + s for p, s in zip(parts, starts)]))
+
+
 def _mean_by(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     """Mean of the rows of each owner; owners come in order and have a row each."""
     if not n:
@@ -208,7 +227,7 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = 250, rate: float =
     model gives every text the share of toxic ones.
     """
     labels = np.asarray(labels, np.float32)
-    words = read_windows(read_texts(texts))
+    words = gather_windows(texts)
     position = np.unique(words.windows.astype(np.int64) + (len(words.hashes) + 1) * words.window_text[:, None])
     word, text = position % (len(words.hashes) + 1), position // (len(words.hashes) + 1)
     held = word < len(words.hashes)
