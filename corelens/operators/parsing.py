@@ -50,15 +50,15 @@ def flatten_range_results(responses: DataFrame) -> DataFrame:
                           F.explode("_s.values").alias("_p"))
     return pairs.select(
         "response_id", "site", "series_index", "entity",
-        F.timestamp_micros((F.col("_p")[0].try_cast("double") * 1e6).cast("long")).alias("ts"),
-        parse_value(F.col("_p")[1]).alias("value"))
+        F.timestamp_micros((F.get("_p", F.lit(0)).try_cast("double") * 1e6).cast("long")).alias("ts"),
+        parse_value(F.get("_p", F.lit(1))).alias("value"))
 
 
 def flatten_instant_results(responses: DataFrame, default: float = 0.0) -> DataFrame:
     """The scalar of each instant body, or ``default`` with ``ok`` false."""
     body = parse_query_body(responses.filter(F.col("query_kind") == "instant"))
-    first = F.col("_body.data.result")[0]
-    parsed = parse_value(first["value"][1])
+    first = F.get("_body.data.result", F.lit(0))
+    parsed = parse_value(F.get(first["value"], F.lit(1)))
     usable = ((F.col("_body.status") == "success") & parsed.isNotNull()
               & (F.abs(parsed) < F.lit(float("inf"))))
     return body.select(

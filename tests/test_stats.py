@@ -115,3 +115,23 @@ def test_bootstrap_rates_match_a_resampling_bootstrap(spark):
 def test_bootstrap_sums_reject_working_column_names(values):
     with pytest.raises(ValueError):
         stats.bootstrap_sums(values, ["scenario"], F.col("snapshot_id"), {"_slot": F.col("v")}, 10, 1)
+
+
+def test_adf_p_values_at_the_published_critical_values():
+    from corelens.functions.timeseries import mackinnon_p
+
+    for stat, p in ((-3.43, 0.01), (-2.86, 0.05), (-2.57, 0.10)):
+        assert abs(mackinnon_p(stat) - p) < 0.002
+
+
+def test_instant_bodies_without_an_answer_give_the_default(spark):
+    from corelens.operators.parsing import flatten_instant_results
+
+    # Made-up response bodies: an answer, an empty result, a missing pair, an empty pair, broken JSON.
+    good = '{"status":"success","data":{"result":[{"metric":{},"value":[1,"4.5"]}]}}'
+    bodies = [good, '{"status":"success","data":{"result":[]}}', '{"status":"success","data":{"result":[{"metric":{}}]}}',
+              '{"status":"success","data":{"result":[{"metric":{},"value":[]}]}}', '{"status":"succ']
+    rows = spark.createDataFrame([(i, "s", "q", "instant", b) for i, b in enumerate(bodies)],
+                                 "response_id long, site string, query string, query_kind string, body string")
+    found = flatten_instant_results(rows.selectExpr("*", "timestamp'2026-03-02' AS fetched_at")).orderBy("response_id").collect()
+    assert [(r["value"], r["ok"]) for r in found] == [(4.5, True)] + [(0.0, False)] * 4
