@@ -18,13 +18,12 @@ def overlay_faults(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFr
 
 def augmented_features(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """Real feature values followed by their fault-overlaid copies (``origin``), the
-    training table of a detector that should see every fault kind."""
+    training table of a detector that should see every fault kind.  Real rows under an
+    injected fault carry label 1 too."""
     rows = feature_rows(spark, base_dir)
-    real = aug.to_long(rows, feat.FEATURE_COLUMNS)
     overlaid = aug.overlay_faults(rows, faults(spark, base_dir), feat.FEATURE_COLUMNS, seed)
-    labels = overlaid.select("site", "bucket", "anomaly_label").distinct()
-    return aug.augment(real.join(labels, ["site", "bucket"]).withColumn("anomaly_label", F.lit(0)),
-                       overlaid.filter(F.col("anomaly_label") == 1))
+    real = overlaid.select("site", "bucket", "feature", F.col("original").alias("value"), "anomaly_label")
+    return aug.augment(real, overlaid.filter(F.col("anomaly_label") == 1))
 
 
 def cumulative_packets(spark: SparkSession, base_dir: str, step_s: int = 60) -> DataFrame:

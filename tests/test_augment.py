@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from corelens.operators import augment as aug
+from corelens.plans import augment as plans
 
 T0 = datetime(2026, 3, 2, 10, 0)
 COLS = ["cpu_upf", "cpu_smf", "mem_smf", "mem_amf", "ran_ue_count", "gtp_in_pps", "gtp_out_pps"]
@@ -62,3 +63,17 @@ def test_rows_without_faults_are_unchanged(overlaid):
     assert all(not r.injected and r.value == r.original and r.anomaly_label == 0
                for k, r in overlaid.items() if k[0] == "s2")
     assert len(overlaid) == 31 * len(COLS)
+
+
+def test_real_rows_under_a_fault_keep_its_label(spark, monkeypatch):
+    rows = [("s1", T0 + timedelta(minutes=i), *[10.0] * len(COLS)) for i in range(4)]
+    feats = spark.createDataFrame(rows, "site string, bucket timestamp, " + ", ".join(f"{c} double" for c in COLS))
+    spike = spark.createDataFrame([(1, "s1", "upf-1-a", "cpu_spike", T0 + timedelta(minutes=2), T0 + timedelta(minutes=3))],
+                                  "fault_id long, site string, target_pod string, kind string, start_ts timestamp, end_ts timestamp")
+    monkeypatch.setattr(plans, "feature_rows", lambda *a: feats)
+    monkeypatch.setattr(plans, "faults", lambda *a: spike)
+    monkeypatch.setattr(plans.feat, "FEATURE_COLUMNS", COLS)
+    got = [(r.bucket.minute, r.value, r.anomaly_label, r.origin)
+           for r in plans.augmented_features(spark, "").where("feature = 'cpu_upf'").collect()]
+    assert sorted(g for g in got if g[3] == "real") == [(m, 10.0, int(m == 2), "real") for m in range(4)]
+    assert [(g[0], g[2]) for g in got if g[3] == "augmented"] == [(2, 1)]
