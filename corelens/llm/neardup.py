@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,8 +24,10 @@ from corelens.session import scratch_path
 SHINGLE, SIMILAR = 5, 0.8
 #: A pair of similarity 0.8 misses all bands once in 3,000 times.
 BANDS, ROWS = 20, 5
-#: Documents of a band that all others are compared with in a round; the first round, which joins large groups, takes one.
-LEADERS = 4
+#: Documents with a common key that are compared pair by pair; larger crowds are split by a second band.
+CROWD = 8
+#: Two documents of similarity 0.8 agree in fewer registers than this share once in a million times.
+PROMISING = 0.6
 #: A prime, so that steps of any length visit every register once; the last one is in no band.
 REGISTERS = 101
 #: Bytes between words: controls, space and ASCII punctuation.
@@ -75,7 +77,7 @@ def signatures(code: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sign(column: pa.Array) -> pa.Array:
-    whole, bands = [], []
+    whole, bands, registers = [], [], [np.zeros(0, np.uint8)]
     for part in slices(column):
         code, owner, sequence = shingles(read_texts(part))
         signed = signatures(code, owner, len(part))
@@ -84,11 +86,14 @@ def _sign(column: pa.Array) -> pa.Array:
             value = mix(value + signed[:, k:BANDS * ROWS:ROWS])
         value[np.bincount(owner, minlength=len(part)) == 0] = 0
         whole.append(sequence)
+        registers.append(signed.astype(np.uint8).ravel())
         bands.append(mix(value + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
     flat = np.concatenate(bands).ravel() if bands else np.zeros(0, np.int64)
     return pa.StructArray.from_arrays([
         pa.array(np.concatenate(whole).view(np.int64) if whole else np.zeros(0, np.int64)),
-        pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat)], ["whole", "bands"])
+        pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat),
+        pa.FixedSizeBinaryArray.from_buffers(pa.binary(REGISTERS), len(column), [None, pa.py_buffer(
+            np.concatenate(registers).tobytes())]).cast(pa.binary())], ["whole", "bands", "registers"])
 
 
 def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -114,6 +119,47 @@ def similarity(left: Column, right: Column) -> Column:
     return F.arrow_udf(_similarity, "double").asNondeterministic()(left, right)
 
 
+def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of the registers, of one byte each, in which two signatures agree."""
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, REGISTERS) for x in (left, right))
+    return pa.array((a == b).mean(1), pa.float64())
+
+
+def agreement(left: Column, right: Column) -> Column:
+    return F.arrow_udf(_agreement, "double")(left, right)
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are similar; only texts that a pair needs are moved."""
+    left = texts.join(pairs.select(F.col("a").alias("id")).distinct(), "id", "left_semi").toDF("a", "left_text")
+    right = texts.join(pairs.select(F.col("b").alias("id")).distinct(), "id", "left_semi").toDF("b", "right_text")
+    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+            .select("a", "b", similarity(F.col("left_text"), F.col("right_text")).alias("similarity"))
+            .where(F.col("similarity") >= least).select("a", "b"))
+
+
+def _placed(rows: DataFrame, groups: DataFrame, key: str = "id", name: str = "component") -> DataFrame:
+    """Add the component of a document, which is its own id as long as it has no link."""
+    found = groups.select(F.col("id").alias(key), F.col("component").alias("found"))
+    return rows.join(found, key, "left").withColumn(name, F.coalesce("found", key)).drop("found")
+
+
+def _crowds(rows: DataFrame) -> DataFrame:
+    """Keys that documents of several components have in common, with a document of two of these components."""
+    one = F.struct("component", "id")
+    return (rows.groupBy("key").agg(F.count("*").alias("n"), F.min(one).alias("low"), F.max(one).alias("high"))
+            .where("low.component != high.component"))
+
+
+def _meetings(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs from different components: all pairs of a small crowd, and in a larger one each document with two others."""
+    few = rows.join(crowds.where(F.col("n") <= CROWD).select("key"), "key")
+    heads = crowds.where(F.col("n") > CROWD).select("key", F.explode(F.array("low", "high")).alias("head"))
+    others = few.toDF("key", "other", "other_component").union(heads.select("key", "head.id", "head.component"))
+    return (rows.join(others, "key").where("component != other_component")
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
     """One row per key: ``key``, ``class_id`` (the smallest key of its class) and ``copies`` (rows with equal words).
 
@@ -123,44 +169,54 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     words match only equal texts.  Rows with a null key are left out; repeated keys give
     one row, in the class of their smallest text.  An empty table gives an empty result.
 
-    A band shared by many documents doesn't compare them all with each other: each is
-    compared with a few leaders of the band, one from each class found so far but its
-    own.  Leaders are drawn anew until a round finds no further link.
+    Large groups of near copies are joined first: each document is compared with one
+    other, the leader with which it shares most bands.  What then still has a band in
+    common across classes is compared pair by pair.  Where more than ``CROWD`` documents
+    share a band, a second common band must bring two of them together.  Signatures
+    sort out unlike pairs before any text is moved.
     """
     spark = docs.sparkSession
     root = scratch_path(spark, "near-duplicates")
-    signed = F.arrow_udf(_sign, T.StructType([T.StructField("whole", T.LongType()),
-                                              T.StructField("bands", T.ArrayType(T.LongType()))])).asNondeterministic()
-    (docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), signed(F.col(text)).alias("s"))
-     .select("id", "s.*").write.parquet(f"{root}/signed"))
-    signed_rows = spark.read.parquet(f"{root}/signed")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    signed = F.arrow_udf(_sign, T.StructType([
+        T.StructField("whole", T.LongType()), T.StructField("bands", T.ArrayType(T.LongType())),
+        T.StructField("registers", T.BinaryType())])).asNondeterministic()
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).alias("text"))
+    signed_rows = stored(texts.select("id", signed(F.col("text")).alias("s")).select("id", "s.*"), "signed")
     copies = signed_rows.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    chosen = signed_rows.join(copies.select(F.col("first").alias("id"), "whole"), ["id", "whole"]).dropDuplicates(["id"])
-    rows = chosen.select("id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
-    rows.join(shared, "band").write.parquet(f"{root}/shared")
-    rows = spark.read.parquet(f"{root}/shared")
-
-    (docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(rows.select("id").distinct(), "id")
-     .write.parquet(f"{root}/texts"))
-    texts = spark.read.parquet(f"{root}/texts")
-    groups, turn = rows.select("id", F.col("id").alias("component")).limit(0), 0
-    while True:
-        placed = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        order = F.xxhash64("id", F.lit(turn))
-        heads = placed.groupBy("band", "component").agg(F.min_by("id", F.struct(order, "id")).alias("leader"))
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.xxhash64("leader", F.lit(turn)), "leader"))
-        leaders = (heads.withColumn("place", place).where(F.col("place") <= (LEADERS if turn else 1))
-                   .select("band", "leader", F.col("component").alias("other")))
-        pairs = (placed.join(leaders, "band").where("component != other")
-                 .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
-        (pairs.join(texts.toDF("a", "left_text"), "a").join(texts.toDF("b", "right_text"), "b")
-         .select("a", "b", similarity(F.col("left_text"), F.col("right_text")).alias("similarity"))
-         .where(F.col("similarity") >= least).select("a", "b").write.parquet(f"{root}/links/turn={turn}"))
-        if spark.read.parquet(f"{root}/links/turn={turn}").isEmpty():
-            break
+    firsts = copies.groupBy(F.col("first").alias("id")).agg(F.min("whole").alias("whole"))
+    chosen = signed_rows.join(firsts, ["id", "whole"]).dropDuplicates(["id"])
+    rows = chosen.select("id", F.explode("bands").alias("key"))
+    rows = stored(rows.join(rows.groupBy("key").count().where("count > 1").select("key"), "key").select("key", "id"), "bands")
+
+    leaders = rows.groupBy("key").agg(F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("leader"))
+    shared = rows.join(leaders, "key").where("id != leader").groupBy("id", "leader").count()
+    nearest = shared.groupBy(F.col("id").alias("a")).agg(
+        F.max_by("leader", F.struct("count", F.xxhash64("leader"), "leader")).alias("b"))
+    links = stored(_alike(stored(nearest, "nearest"), texts, least), "links/step=0")
+    groups = components(links)
+
+    placed = stored(_placed(rows, groups), "placed").select("key", "id", "component")
+    crowds = stored(_crowds(placed), "crowds")
+    crowded = placed.join(crowds.where(F.col("n") > CROWD).select("key"), "key")
+    second = stored(crowded.join(rows.toDF("other", "id"), "id").where("key != other").select(
+        F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "id", "component").distinct(), "second")
+    pairs = _meetings(placed, crowds).union(_meetings(second, _crowds(second))).distinct()
+    registers = chosen.select("id", "registers")
+    pairs = stored(pairs.join(registers.toDF("a", "left"), "a").join(registers.toDF("b", "right"), "b")
+                   .select("a", "b", agreement(F.col("left"), F.col("right")).alias("agreement"))
+                   .where(F.col("agreement") >= PROMISING), "pairs")
+    for step in (1, 2):
+        apart = _placed(_placed(pairs, groups, "a", "left"), groups, "b", "right").where("left != right")
+        if step == 1:
+            apart = apart.groupBy(F.least("left", "right"), F.greatest("left", "right")).agg(
+                F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.*")
+        stored(_alike(stored(apart.select("a", "b"), f"apart-{step}"), texts, least), f"links/step={step}")
         groups = components(spark.read.parquet(f"{root}/links").select("a", "b"))
-        turn += 1
     return (signed_rows.join(copies, "whole").select("id", "first", "copies")
             .join(groups.withColumnRenamed("id", "first"), "first", "left")
             .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("class_id"), F.max("copies").alias("copies"))
