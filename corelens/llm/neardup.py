@@ -22,6 +22,8 @@ from corelens.llm.texts import Runs, Texts, find_runs, hash_runs, lower_ascii, m
 from corelens.session import scratch_path
 
 SHINGLE, SIMILAR = 5, 0.8
+#: Bytes of text that are shingled at a time; about twenty arrays of eight bytes per text byte are alive.
+SLICE = 1 << 18
 #: A pair of similarity 0.8 misses all bands once in 3,000 times.
 BANDS, ROWS = 20, 5
 #: Documents with a common key that are compared pair by pair; larger crowds are split by a second band.
@@ -78,7 +80,7 @@ def signatures(code: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 def _sign(column: pa.Array) -> pa.Array:
     whole, bands, registers = [], [], [np.zeros(0, np.uint8)]
-    for part in slices(column):
+    for part in slices(column, SLICE):
         code, owner, sequence = shingles(read_texts(part))
         signed = signatures(code, owner, len(part))
         value = np.zeros((len(part), BANDS), np.uint64)
@@ -100,7 +102,7 @@ def _similarity(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of the shingle sets of two texts."""
     out = []
     start = 0
-    for part in slices(left):
+    for part in slices(left, SLICE):
         other = right.slice(start, len(part))
         start += len(part)
         keys = []
