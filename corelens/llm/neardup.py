@@ -217,8 +217,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         if step == 1:
             apart = apart.groupBy(F.least("left", "right"), F.greatest("left", "right")).agg(
                 F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.*")
-        stored(_alike(stored(apart.select("a", "b"), f"apart-{step}"), texts, least), f"links/step={step}")
-        groups = components(spark.read.parquet(f"{root}/links").select("a", "b"))
+        links = stored(_alike(stored(apart.select("a", "b"), f"apart-{step}"), texts, least), f"links/step={step}")
+        if not links.isEmpty():
+            groups = components(spark.read.parquet(f"{root}/links").select("a", "b"))
     return (signed_rows.join(copies, "whole").select("id", "first", "copies")
             .join(groups.withColumnRenamed("id", "first"), "first", "left")
             .groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("class_id"), F.max("copies").alias("copies"))
