@@ -1,12 +1,13 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-A document is the weighted set of its five-word shingles.  Every shingle sends arrivals
-of an exponential process, faster the heavier it is, to the registers of the signature;
-a register keeps the first shingle that reaches it, and a shingle stops once its next
-arrival comes after all registers are taken (Ertl, "ProbMinHash - a class of
-locality-sensitive hash algorithms for the (probability) Jaccard similarity").  Two
-documents agree in a register with a probability that is their probability Jaccard
-similarity.  Documents that agree in a whole band of registers are compared exactly.
+A document is the set of its five-word shingles.  Every shingle sends arrivals of an
+exponential process to the registers of the signature; a register keeps the first
+shingle that reaches it, and a shingle stops once its next arrival comes after all
+registers are taken (Ertl, "ProbMinHash - a class of locality-sensitive hash algorithms
+for the (probability) Jaccard similarity").  All shingles weigh the same however often
+they occur, so two documents agree in a register with a probability that is the Jaccard
+similarity of their sets.  Documents that agree in a whole band of registers are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -58,15 +59,15 @@ def shingles(texts: Texts, width: int = SHINGLE) -> tuple[np.ndarray, np.ndarray
 
 
 def signatures(code: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """The shingle that reaches each register first, for ``n`` texts; weight 1 + log(count) of a shingle."""
-    key, first, count = np.unique(mix(code + mix(owner.astype(np.uint64))), return_index=True, return_counts=True)
-    code, owner, rate = code[first], owner[first], (1 + np.log(count)) / REGISTERS
+    """The shingle that reaches each register first, for ``n`` texts; repeats of a shingle count once."""
+    _, first = np.unique(mix(code + mix(owner.astype(np.uint64))), return_index=True)
+    code, owner = code[first], owner[first]
     arrival, winner = np.full(n * REGISTERS, np.inf), np.zeros(n * REGISTERS, np.uint64)
     begin, stride = code % np.uint64(REGISTERS), mix(code) % np.uint64(REGISTERS - 1) + np.uint64(1)
     time = np.zeros(len(code))
     for i in range(REGISTERS):
         chance = (mix(code + np.uint64((i + 1) * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(11)).astype(float) + 0.5
-        time = time - np.log(chance / 2.0**53) / (rate * (REGISTERS - i))
+        time = time - np.log(chance / 2.0**53) / (REGISTERS - i)
         at = owner * REGISTERS + ((begin + np.uint64(i) * stride) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(arrival, at, time)
         won = arrival[at] == time
@@ -74,7 +75,7 @@ def signatures(code: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
         alive = time < arrival.reshape(n, REGISTERS).max(1)[owner]
         if not alive.any():
             break
-        code, owner, rate, begin, stride, time = (x[alive] for x in (code, owner, rate, begin, stride, time))
+        code, owner, begin, stride, time = (x[alive] for x in (code, owner, begin, stride, time))
     return winner.reshape(n, REGISTERS)
 
 

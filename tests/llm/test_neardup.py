@@ -57,6 +57,16 @@ def test_registers_agree_as_often_as_texts_are_alike():
     assert abs(np.mean(agree) - 0.7) < 0.03
 
 
+def test_a_repeated_line_does_not_change_how_often_registers_agree():
+    agree = []
+    for k in range(40):
+        both, line = (neardup.mix(np.arange(a, b, dtype=np.uint64) + np.uint64(10_000 * k)) for a, b in ((1, 201), (1000, 1030)))
+        code = np.concatenate([both, both, np.tile(line, 100)])
+        signed = neardup.signatures(code, np.repeat([0, 1], [len(both), len(code) - len(both)]), 2)
+        agree.append((signed[0] == signed[1]).mean())
+    assert abs(np.mean(agree) - 200 / 230) < 0.03
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(5, k) for k in range(6, 60)] + [(7, 7), (70, 70)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
