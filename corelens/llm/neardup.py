@@ -27,8 +27,10 @@ SHINGLE, SIMILAR = 5, 0.8
 SLICE = 1 << 18
 #: A pair of similarity 0.8 misses all bands once in 3,000 times.
 BANDS, ROWS = 20, 5
-#: Documents with a common key that are compared pair by pair; larger crowds are split by a second band.
+#: Up to so many documents with a common band are paired by a join; larger crowds are compared block by block.
 CROWD = 8
+#: Documents on each side of a block of comparisons, and shingles that are counted at a time there.
+BLOCK, COUNTED = 128, 4096
 #: Two documents of similarity 0.8 agree in fewer registers than this share once in a million times.
 PROMISING = 0.6
 #: A prime, so that steps of any length visit every register once; the last one is in no band.
@@ -80,21 +82,22 @@ def signatures(code: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sign(column: pa.Array) -> pa.Array:
-    whole, bands, registers = [], [], [np.zeros(0, np.uint8)]
+    """Hash of the whole text, its bands (a text without words has none) and its registers."""
+    whole, bands, sizes, registers = [], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, np.uint8)]
     for part in slices(column, SLICE):
         code, owner, sequence = shingles(read_texts(part))
         signed = signatures(code, owner, len(part))
         value = np.zeros((len(part), BANDS), np.uint64)
         for k in range(ROWS):
             value = mix(value + signed[:, k:BANDS * ROWS:ROWS])
-        value[np.bincount(owner, minlength=len(part)) == 0] = 0
+        worded = np.bincount(owner, minlength=len(part)) > 0
         whole.append(sequence)
         registers.append(signed.astype(np.uint8).ravel())
-        bands.append(mix(value + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-    flat = np.concatenate(bands).ravel() if bands else np.zeros(0, np.int64)
+        bands.append(mix(value + np.arange(BANDS, dtype=np.uint64))[worded].view(np.int64).ravel())
+        sizes.append(BANDS * worded)
     return pa.StructArray.from_arrays([
         pa.array(np.concatenate(whole).view(np.int64) if whole else np.zeros(0, np.int64)),
-        pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, BANDS, dtype=np.int32), flat),
+        pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(bands)),
         pa.FixedSizeBinaryArray.from_buffers(pa.binary(REGISTERS), len(column), [None, pa.py_buffer(
             np.concatenate(registers).tobytes())]).cast(pa.binary())], ["whole", "bands", "registers"])
 
@@ -148,21 +151,97 @@ def _placed(rows: DataFrame, groups: DataFrame, key: str = "id", name: str = "co
 
 
 def _crowds(rows: DataFrame) -> DataFrame:
-    """Keys that documents of several components have in common, with a document of two of these components."""
-    one = F.struct("component", "id")
-    return (rows.groupBy("key").agg(F.count("*").alias("n"), F.min(one).alias("low"), F.max(one).alias("high"))
-            .where("low.component != high.component"))
-
-
-def _meetings(rows: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Pairs from different components: all pairs of a small crowd, and in a larger one each document with two others."""
-    few = rows.join(crowds.where(F.col("n") <= CROWD).select("key"), "key")
-    heads = crowds.where(F.col("n") > CROWD).select("key", F.explode(F.array("low", "high")).alias("head"))
-    others = few.toDF("key", "other", "other_component").union(heads.select("key", "head.id", "head.component"))
-    return (rows.join(others, "key").where("component != other_component")
+    """Keys that ``n`` documents of several components have in common, with the largest component and the rest's size."""
+    return (rows.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
+            .agg(F.sum("size").alias("n"), F.max(F.struct("size", "component")).alias("most"))
+            .where("n > most.size")
+            .select("key", "n", F.col("most.component").alias("main"), (F.col("n") - F.col("most.size")).alias("others")))
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """All pairs of documents of different components that have a key in common."""
+    others = rows.select("key", F.col("id").alias("other"), F.col("component").alias("other_component"))
+    return (rows.join(others, "key").where("component < other_component")
             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")))
 
 
+def _promising(rows: pa.Table) -> pa.Table:
+    """The documents of a block whose signature agrees well enough with one of the other side and another component."""
+    side = rows["side"].to_numpy()
+    signed = np.frombuffer(b"".join(rows["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+    component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    left, right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+    equal = np.zeros((len(left), len(right)), np.uint8)
+    for a, b in zip(signed[left].T, signed[right].T):
+        equal += a[:, None] == b
+    good = (equal >= PROMISING * REGISTERS) & (component[left][:, None] != component[right])
+    return rows.drop_columns(["registers"]).take(pa.array(np.concatenate([left[good.any(1)], right[good.any(0)]])))
+
+
+def _common(code: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``left`` has in common with each of ``right``."""
+    place = np.zeros((2, max(left.max(initial=0), right.max(initial=0), owner.max(initial=0)) + 1), np.int64) - 1
+    place[0, left], place[1, right] = np.arange(len(left)), np.arange(len(right))
+    shared = np.intersect1d(code[place[0, owner] >= 0], code[place[1, owner] >= 0])
+    kept = np.isin(code, shared)
+    at, owner = np.searchsorted(shared, code[kept]), owner[kept]
+    order = np.argsort(at, kind="stable")
+    at, owner, out = at[order], owner[order], np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shared), COUNTED):
+        now = slice(*np.searchsorted(at, [start, start + COUNTED]))
+        has = [np.zeros((n, COUNTED), np.float32) for n in out.shape]
+        for k in (0, 1):
+            mine = place[k, owner[now]]
+            has[k][mine[mine >= 0], at[now][mine >= 0] - start] = 1
+        out += has[0] @ has[1].T
+    return out
+
+
+def _links(rows: pa.Table, least: float) -> pa.Table:
+    """Similar pairs across the sides of a block, as few as join all components that such pairs join."""
+    codes, owners, start = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for part in slices(rows["text"].combine_chunks(), SLICE):
+        code, owner, _ = shingles(read_texts(part))
+        _, first = np.unique(mix(code + mix(owner.astype(np.uint64))), return_index=True)
+        codes.append(code[first])
+        owners.append(owner[first] + start)
+        start += len(part)
+    code, owner, side = np.concatenate(codes), np.concatenate(owners), rows["side"].to_numpy()
+    left, right, size = np.flatnonzero(side == 0), np.flatnonzero(side == 1), np.bincount(owner, minlength=len(side))
+    common = _common(code, owner, left, right)
+    i, j = np.nonzero(common / np.maximum(size[left][:, None] + size[right] - common, 1) >= least)
+    component = rows["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    kept = []
+    for a, b in zip(left[i], right[j]):
+        if component[a] != component[b]:
+            component[component == component[b]] = component[a]
+            kept.append((a, b))
+    a, b = np.array(kept, np.int64).reshape(-1, 2).T
+    return pa.table({"left": rows["id"].take(pa.array(a)), "right": rows["id"].take(pa.array(b))})
+
+
+def _crowd_links(rows: DataFrame, crowds: DataFrame, registers: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links that join all components with similar documents among those that have a key in common.
+
+    One document of such a pair is outside the largest component of the crowd.  So these
+    documents are on one side and all on the other, each side dealt into blocks, and every
+    block of one side meets every block of the other.  Signatures tell which documents of
+    a block need their texts compared.
+    """
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK).cast("int")
+    every = lambda n: F.sequence(F.lit(0), blocks(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    crowded = rows.join(crowds, "key").join(registers, "id")
+    columns = ["key", "id", "component", "registers"]
+    few = crowded.where("component != main").select(*columns, F.lit(0).alias("side"), own("others").alias("i"), F.explode(every("n")).alias("j"))
+    full = crowded.select(*columns, F.lit(1).alias("side"), F.explode(every("others")).alias("i"), own("n").alias("j"))
+    both, kind = few.union(full), rows.schema["id"].dataType
+    good = both.groupBy("key", "i", "j").applyInArrow(_promising, both.drop("registers").schema)
+    found = good.join(texts, "id").groupBy("key", "i", "j").applyInArrow(
+        lambda block: _links(block, least), T.StructType([T.StructField("left", kind), T.StructField("right", kind)]))
+    return found.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = SIMILAR) -> DataFrame:
     """One row per key: ``key``, ``class_id`` (the smallest key of its class) and ``copies`` (rows with equal words).
 
@@ -173,10 +252,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     one row, in the class of their smallest text.  An empty table gives an empty result.
 
     Large groups of near copies are joined first: each document is compared with one
-    other, the leader with which it shares most bands.  What then still has a band in
-    common across classes is compared pair by pair.  Where more than ``CROWD`` documents
-    share a band, a second common band must bring two of them together.  Signatures
-    sort out unlike pairs before any text is moved.
+    other, the leader with which it shares most bands.  A band is led by the document
+    whose bands are the most common ones, which in a group of copies is their original.
+    All pairs that then still have a band in common across classes are compared, first
+    by their signatures, which sort out unlike pairs before any text is moved.
     """
     spark = docs.sparkSession
     root = scratch_path(spark, "near-duplicates")
@@ -194,9 +273,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     firsts = copies.groupBy(F.col("first").alias("id")).agg(F.min("whole").alias("whole"))
     chosen = signed_rows.join(firsts, ["id", "whole"]).dropDuplicates(["id"])
     rows = chosen.select("id", F.explode("bands").alias("key"))
-    rows = stored(rows.join(rows.groupBy("key").count().where("count > 1").select("key"), "key").select("key", "id"), "bands")
+    rows = stored(rows.join(rows.groupBy("key").count().where("count > 1"), "key").select("key", "id", "count"), "bands")
 
-    leaders = rows.groupBy("key").agg(F.min_by("id", F.struct(F.xxhash64("id"), "id")).alias("leader"))
+    common = rows.groupBy("id").agg(F.sum("count").alias("common"))
+    leaders = rows.join(common, "id").groupBy("key").agg(F.max_by("id", F.struct("common", F.xxhash64("id"), "id")).alias("leader"))
     shared = rows.join(leaders, "key").where("id != leader").groupBy("id", "leader").count()
     nearest = shared.groupBy(F.col("id").alias("a")).agg(
         F.max_by("leader", F.struct("count", F.xxhash64("leader"), "leader")).alias("b"))
@@ -205,17 +285,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     placed = stored(_placed(rows, groups), "placed").select("key", "id", "component")
     crowds = stored(_crowds(placed), "crowds")
-    crowded = placed.join(crowds.where(F.col("n") > CROWD).select("key"), "key")
-    second = stored(crowded.join(rows.toDF("other", "id"), "id").where("key != other").select(
-        F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"), "id", "component").distinct(), "second")
-    pairs = _meetings(placed, crowds).union(_meetings(second, _crowds(second))).distinct()
     registers = chosen.select("id", "registers")
+    links = stored(_crowd_links(placed, crowds.where(F.col("n") > CROWD), registers, texts, least), "links/step=1")
+    if not links.isEmpty():
+        groups = components(spark.read.parquet(f"{root}/links").select("a", "b"))
+    pairs = _meetings(placed.join(crowds.where(F.col("n") <= CROWD).select("key"), "key")).distinct()
     pairs = stored(pairs.join(registers.toDF("a", "left"), "a").join(registers.toDF("b", "right"), "b")
                    .select("a", "b", agreement(F.col("left"), F.col("right")).alias("agreement"))
                    .where(F.col("agreement") >= PROMISING), "pairs")
-    for step in (1, 2):
+    for step in (2, 3):
         apart = _placed(_placed(pairs, groups, "a", "left"), groups, "b", "right").where("left != right")
-        if step == 1:
+        if step == 2:
             apart = apart.groupBy(F.least("left", "right"), F.greatest("left", "right")).agg(
                 F.max(F.struct("agreement", "a", "b")).alias("best")).select("best.*")
         links = stored(_alike(stored(apart.select("a", "b"), f"apart-{step}"), texts, least), f"links/step={step}")

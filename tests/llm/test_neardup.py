@@ -2,6 +2,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from corelens.llm import neardup
 from corelens.llm.components import components
@@ -39,6 +40,41 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
     assert [found[i] for i in range(len(texts))] == brute_classes(texts)
 
 
+def edited(words, edits, r):
+    copy = list(words)
+    for at in r.choice(np.arange(5, len(copy) - 5, 6), edits, replace=False):
+        copy[at] = f"edit{r.integers(10**9)}"
+    return copy
+
+
+def test_large_groups_whose_copies_are_unlike_each_other(spark):
+    r = np.random.default_rng(3)
+    original, version, texts = invented(1, 204).split(" "), invented(2, 204).split(" "), []
+    copies = [edited(original, 3, r) for _ in range(300)]
+    texts += copies[:150] + [original] + copies[150:]
+    for _ in range(60):
+        texts.append(version)
+        version = edited(version, 3, r)
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x["doc_id"]: x["class_id"] for x in neardup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [0] * 301 + [301] * 60
+
+
+def test_every_similar_pair_of_a_crowd_is_joined(spark):
+    r, n = np.random.default_rng(4), 400
+    texts = [invented(k, 104).split(" ") for k in range(n)]
+    for a in range(0, n, 4):
+        texts[a + 1] = edited(texts[a], 1, r)
+    texts = [" ".join(t) for t in texts]
+    docs = spark.createDataFrame([(1, k, min(k, 200), texts[k]) for k in range(n)], "key long, id long, component long, text string")
+    registers = neardup._sign(pa.array(texts)).field("registers").to_pylist()
+    rows = docs.select("key", "id", "component")
+    found = neardup._crowd_links(rows, neardup._crowds(rows), spark.createDataFrame(
+        list(enumerate(registers)), "id long, registers binary"), docs.select("id", "text"), 0.8).distinct().collect()
+    assert sorted((x["a"], x["b"]) for x in found) == [(a, a + 1) for a in range(0, 200, 4)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = {x["doc_id"]: (x["class_id"], x["copies"]) for x in neardup.near_duplicates(odd_docs).collect()}
     assert found == {1: (1, 2), 2: (1, 2), 3: (3, 1), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1), 8: (8, 1), 9: (9, 2)}
