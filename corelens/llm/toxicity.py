@@ -3,21 +3,23 @@
 Each word enters as a learned vector of the word itself, if the vocabulary has it, plus
 the mean of learned vectors of its character trigrams.  A gated recurrent network reads
 a window in both directions, attention weighs its steps, and a logistic unit scores the
-pooled state.  A document scores as high as its highest window.  Everything is NumPy:
+pooled state.  A long word, or a clause in a script without spaces, takes several steps.  A document scores as high as its highest window.  Everything is NumPy:
 training on the Spark driver over a bounded sample, scoring inside the tasks that hold
 the documents.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corelens.llm.texts import Texts, find_runs, hash_runs, lower_ascii, mix, read_texts, slices, word_classes
+from corelens.llm.texts import Runs, Texts, cut_runs, hash_runs, lower_ascii, mix, read_texts, slices, word_classes
 
 WINDOW, STRIDE = 32, 16
 TRIGRAM_BUCKETS, WORD_SIZE, HIDDEN = 4096, 8, 8
@@ -27,6 +29,8 @@ BLOCK = 1024
 SAMPLE, TOXIC = 2000, 0.3
 #: Bytes that never belong to a word here: controls, space and ASCII punctuation.
 BREAKS = bytes(b for b in range(128) if not chr(b).isalnum())
+#: Bytes of a word that make one step, and how many of them the next step of a longer word reads again.
+STEP, AGAIN = 24, 8
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -44,12 +48,45 @@ class Words:
     window_text: np.ndarray
 
 
+@lru_cache(maxsize=1)
+def _punctuation() -> np.ndarray:
+    """Which characters of the basic plane are punctuation or spaces."""
+    return np.array([unicodedata.category(chr(c))[0] in "PZ" for c in range(1 << 16)])
+
+
+def _read_words(texts: Texts) -> Runs:
+    """Stretches between ASCII breaks and punctuation of any script."""
+    data, kind = texts.data, word_classes(BREAKS)[texts.data]
+    for size, low, high in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0)):
+        at = np.flatnonzero((data >= low) & (data < high))
+        at = at[at + size <= len(data)]
+        code = data[at].astype(np.int64) - low
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        at = at[_punctuation()[code]]
+        for k in range(size):
+            kind[at + k] = 0
+    return cut_runs(texts, kind)
+
+
+def _cut_long(data: np.ndarray, runs: Runs) -> Runs:
+    """Overlapping steps of about ``STEP`` bytes that cover every word; they begin and end between characters."""
+    n = np.maximum(1, -(-(runs.end - runs.start - AGAIN) // (STEP - AGAIN)))
+    word = np.repeat(np.arange(len(runs)), n)
+    start = runs.start[word] + (STEP - AGAIN) * (np.arange(len(word)) - np.repeat(np.cumsum(n) - n, n))
+    end = np.minimum(start + STEP, runs.end[word])
+    for _ in range(3):
+        start = start - ((start > runs.start[word]) & (data[start] & 0xC0 == 0x80))
+        end = end - ((end < runs.end[word]) & (data[np.minimum(end, len(data) - 1)] & 0xC0 == 0x80))
+    return Runs(start, end, runs.text[word])
+
+
 def read_windows(texts: Texts) -> Words:
     """Windows of word numbers, padded with -1; a text without words has none."""
     texts = Texts(lower_ascii()[texts.data], texts.offsets)
-    runs = find_runs(texts, word_classes(BREAKS))
+    runs = _cut_long(texts.data, _read_words(texts))
     hashes, first, word = np.unique(hash_runs(texts.data, runs), return_index=True, return_inverse=True)
-    length = np.minimum((runs.end - runs.start)[first], 24) + 1
+    length = (runs.end - runs.start)[first] + 1
     owner = np.repeat(np.arange(len(first)), length)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(length) - length, length)
     begin, size = runs.start[first][owner], length[owner] - 1

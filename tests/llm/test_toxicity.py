@@ -28,6 +28,38 @@ def test_unseen_texts_are_told_apart():
     assert flagged[labels == 1].mean() > 0.95 and flagged[labels == 0].mean() < 0.05
 
 
+def clauses(start, n):
+    """Made-up clauses without spaces; every fourth text holds a stand-in insult behind the tenth character of one."""
+    r, texts, labels = np.random.default_rng(start), [], []
+    for k in range(n):
+        made = ["".join(map(chr, r.integers(0x4E00, 0x4E80, int(r.integers(20, 40))))) for _ in range(r.integers(1, 6))]
+        labels.append(int(k % 4 == 0))
+        if labels[-1]:
+            at, cut = int(r.integers(len(made))), int(r.integers(10, 18))
+            made[at] = made[at][:cut] + "\u5F00\u5F11\u5F22" + made[at][cut:]
+        texts.append("\u3002".join(made))
+    return pa.array(texts), np.array(labels)
+
+
+def test_insults_deep_in_a_clause_without_spaces_are_found():
+    model = toxicity.train(*clauses(0, 400))
+    texts, labels = clauses(5000, 200)
+    flagged = toxicity.score_texts(model, texts) >= toxicity.TOXIC
+    assert flagged[labels == 1].mean() > 0.95 and flagged[labels == 0].mean() < 0.05
+
+
+def test_steps_cover_every_word_and_keep_characters_whole():
+    column = pa.array(["ab\u3001" + "x\u4E2D\u00E9" * 40 + "\u00BB" + "y" * 25, None, "z" * 24 + "\u2014q"])
+    texts = toxicity.read_texts(column)
+    runs = toxicity._cut_long(texts.data, toxicity._read_words(texts))
+    raw, covered = texts.data.tobytes(), np.zeros(len(texts.data), bool)
+    for a, b in zip(runs.start, runs.end):
+        raw[a:b].decode()
+        covered[a:b] = True
+    assert bytes(texts.data[~covered]).decode() == "\u3001\u00BB\u2014"
+    assert (runs.end - runs.start).max() <= toxicity.STEP + 3 and runs.text.tolist().count(2) == 2
+
+
 def test_gradient_equals_finite_differences():
     texts, labels = labelled(9, 8)
     words = toxicity.read_windows(toxicity.read_texts(texts))
