@@ -26,7 +26,7 @@ def finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
 
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones are filled up with zeros."""
     column = column.combine_chunks()
     column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
@@ -104,8 +104,8 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def scan(questions: pa.Table, block: pa.Table) -> pa.Table:
         rows = []
         if len(questions) and len(block):
-            file = ApproximationFile(block["id"].to_numpy(), _matrix(block["vector"], width), k)
-            rows = file.search(questions["id"].to_numpy(), _matrix(questions["vector"], width), k)
+            file = ApproximationFile(block["id"].to_numpy(), matrix(block["vector"], width), k)
+            rows = file.search(questions["id"].to_numpy(), matrix(questions["vector"], width), k)
         columns = np.array(rows, np.int64).reshape(-1, 3).T
         return pa.table([pa.array(c) for c in columns], ["query_id", "id", "score"])
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corelens.llm import (fertility, licenses, nearest, neardup, packing, quality, sharding, suffixtree, toxicity,
-                           unigrams, viterbi)
+from corelens.llm import (fertility, filteraudit, hardnegatives, licenses, nearest, neardup, packing, quality, sharding,
+                           simhash, suffixtree, toxicity, unigrams, viterbi)
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -58,11 +58,16 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The five embeddings most like every fiftieth one, by inner product of components in steps of 1/256."""
+def whole_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All finite embeddings in steps of 1/256: ``id``, ``label`` and ``vector``."""
     rows = read(spark, base_dir, "embeddings").where(nearest.finite(F.col("embedding")))
-    vectors = rows.select(F.col("vec_id").alias("id"), F.transform(
+    return rows.select(F.col("vec_id").alias("id"), "label", F.transform(
         "embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
+def search_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five embeddings most like every fiftieth one, by inner product of components in steps of 1/256."""
+    vectors = whole_vectors(spark, base_dir).select("id", "vector")
     found = nearest.search(vectors, vectors.where("id % 50 = 0"), 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
@@ -97,3 +102,22 @@ def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     found = licenses.find_licenses(read(spark, base_dir, "documents"))
     return found.select("doc_id", "n_words", F.col("phrases").alias("n_base"), "first_word", "last_word",
                         F.col("phrase_labels").alias("base_labels"), "labels", "score")
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in every order of applying them, for each language."""
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    return filteraudit.audit_documents(docs, read(spark, base_dir, "labels"))
+
+
+def mine_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has its label moved on by one to test against noise."""
+    moved = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = whole_vectors(spark, base_dir).withColumn("label", moved)
+    return hardnegatives.mine(rows, rows.where("id % 100 = 0").select("id"))
+
+
+def link_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the component of documents that such fingerprints link."""
+    found = simhash.similar_documents(read(spark, base_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
