@@ -1,10 +1,10 @@
 """Document quality from a classifier's evidence and the record of the site it comes from.
 
-Evidence is a naive Bayes log-likelihood ratio over binned measures of the whole text.
-The prior of a document is the share of good documents on its path, shrunk towards its
-host's, which is shrunk towards the share of all labelled documents.  How strongly each
-level shrinks is estimated from the spread between groups (empirical Bayes), so a site
-with few labels leans on the level above.
+Evidence is the log-likelihood ratio of a logistic classifier over the words of the whole
+text and some of its measures.  The prior of a document is the share of good documents on
+its path, shrunk towards its host's, which is shrunk towards the share of all labelled
+documents.  How strongly each level shrinks is estimated from the spread between groups
+(empirical Bayes), so a site with few labels leans on the level above.
 """
 
 from __future__ import annotations
@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from corelens.llm.texts import cut_runs, hash_runs, mix, read_texts, slices, word_classes
+from corelens.llm import labelled
+from corelens.llm.texts import Texts, cut_runs, hash_runs, lower_ascii, mix, read_texts, slices
 
-#: Measures of a text, each from 0 to 1.
-MEASURES = ("capitals", "symbols", "exclamations", "word_copies")
-BINS = 16
+#: Labelled texts of each kind that the classifier learns from at most.
+SAMPLE = 5000
+#: Buckets of hashed words, and bins of each measure.
+WORDS, BINS, MEASURES = 1 << 14, 16, 4
+#: Letters, digits and bytes of other scripts make words; so do stretches of symbols.  Spaces and controls part them.
+KINDS = np.array([0 if b <= 32 or b == 127 else 1 if b >= 128 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 
 
 def _byte_table(chars: str) -> np.ndarray:
@@ -32,47 +35,71 @@ CAPITALS = _byte_table("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 SYMBOLS = _byte_table("#*$%&|<>{}[]=_~^\\@+")
 
 
-def _distinct_share(data: np.ndarray, runs, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of each text, and how many different ones."""
-    keys = mix(hash_runs(data, runs) + runs.text.astype(np.uint64))
-    first = np.unique(keys, return_index=True)[1]
-    return np.bincount(runs.text, minlength=n), np.bincount(runs.text[first], minlength=n)
+def read_features(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each text: their numbers, their values and where each text's begin.
 
+    A text has one feature for the bin of each measure (shares of capitals, symbols and
+    exclamation marks, and repeated words) and one for each different word.  The words of
+    a text together weigh as much whatever their number.
+    """
+    n, size = len(texts), np.maximum(np.diff(texts.offsets), 1)
+    share = lambda table: np.diff(np.append(0, np.cumsum(table[texts.data]))[texts.offsets]) / size
+    lower = lower_ascii()[texts.data]
+    runs = cut_runs(texts, KINDS[texts.data])
+    bucket = (hash_runs(lower, runs) % np.uint64(WORDS)).astype(np.int64)
+    words, distinct = np.bincount(runs.text, minlength=n), np.unique(runs.text * WORDS + bucket)
+    text, bucket = distinct // WORDS, distinct % WORDS
+    count = np.bincount(text, minlength=n)
+    measures = np.stack([share(CAPITALS), share(SYMBOLS), share(_byte_table("!")),
+                         1 - np.log1p(count) / np.log1p(np.maximum(words, 1))], axis=1)
+    bins = np.minimum(np.sqrt(np.clip(measures, 0, 1)) * BINS, BINS - 1).astype(np.int64)
+    text = np.concatenate([text, np.repeat(np.arange(n), MEASURES)])
+    number = np.concatenate([bucket, (WORDS + BINS * np.arange(MEASURES) + bins).ravel()])
+    value = np.concatenate([1 / np.sqrt(count[distinct // WORDS]), np.ones(n * MEASURES)])
+    order = np.argsort(text, kind="stable")
+    return number[order], value[order], np.append(0, np.cumsum(count + MEASURES))
+
+
+def _sums(number: np.ndarray, value: np.ndarray, start: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of each text's features; every text has some."""
+    return np.add.reduceat(weights[number] * value, start[:-1]) if len(number) else np.zeros(0)
+
+
+def train(texts: pa.Array, labels: np.ndarray, updates: int = 200, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
+    """Weights whose sum over a text's features is its log-likelihood ratio of good against bad.
+
+    With only one label present all weights are 0: such labels say nothing about texts.
+    """
+    weights, first, second = (np.zeros(WORDS + BINS * MEASURES) for _ in range(3))
+    if not 0 < labels.sum() < len(labels):
+        return weights
+    parts = [read_features(read_texts(part)) for part in slices(texts)]
+    number, value = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+    size = np.concatenate([np.diff(p[2]) for p in parts])
+    start, owner = np.append(0, np.cumsum(size)), np.repeat(np.arange(len(size)), size)
+    odds = math.log(labels.sum() / (len(labels) - labels.sum()))
+    for count in range(1, updates + 1):
+        error = 1 / (1 + np.exp(-np.clip(odds + _sums(number, value, start, weights), -30, 30))) - labels
+        slope = np.bincount(number, error[owner] * value, len(weights)) / len(labels) + decay * weights
+        first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope * slope
+        weights = weights - rate * (first / (1 - 0.9 ** count)) / (np.sqrt(second / (1 - 0.99 ** count)) + 1e-8)
+    return weights
 
-def measure(column: pa.Array) -> pa.Array:
-    """The bin of each measure, one list per text."""
-    out = []
-    for part in slices(column):
-        texts = read_texts(part)
-        n, size = len(texts), np.maximum(np.diff(texts.offsets), 1)
-        share = lambda table: np.diff(np.append(0, np.cumsum(table[texts.data]))[texts.offsets]) / size
-        words, distinct = _distinct_share(texts.data, cut_runs(texts, word_classes()[texts.data]), n)
-        values = np.stack([
-            share(CAPITALS), share(SYMBOLS), share(_byte_table("!")),
-            1 - np.log1p(distinct) / np.log1p(np.maximum(words, 1))], axis=1)
-        out.append(np.minimum(np.sqrt(np.clip(values, 0, 1)) * BINS, BINS - 1).astype(np.int32))
-    flat = np.concatenate(out) if out else np.zeros((0, len(MEASURES)), np.int32)
-    return pa.ListArray.from_arrays(np.arange(0, flat.size + 1, len(MEASURES), dtype=np.int32), flat.ravel())
 
+def weigh(column: pa.Array, weights: np.ndarray) -> np.ndarray:
+    """The evidence of each text."""
+    found = [_sums(*read_features(read_texts(part)), weights) for part in slices(column)]
+    return np.concatenate(found) if found else np.zeros(0)
 
-def text_measures(text: Column) -> Column:
-    return F.arrow_udf(measure, T.ArrayType(T.IntegerType())).asNondeterministic()(text)
 
+def text_evidence(spark, text: Column, weights: np.ndarray) -> Column:
+    """Log-likelihood ratio of good against bad for a text; null is an empty text."""
+    sent = spark.sparkContext.broadcast(weights)
 
-def evidence_table(labelled: DataFrame, measures: str, good: str) -> list[list[float]]:
-    """Log-likelihood ratio of good against bad for each measure and bin, over all labelled rows.
+    def run(column: pa.Array) -> pa.Array:
+        return pa.array(weigh(column, sent.value), pa.float64())
 
-    With only one label present all ratios are 0: such labels say nothing about texts.
-    """
-    counts = np.zeros((len(MEASURES), BINS, 2))
-    cells = (labelled.select(good, F.posexplode(measures).alias("measure", "bin"))
-             .groupBy("measure", "bin", good).count().collect())
-    for r in cells:
-        counts[r["measure"], r["bin"], int(r[good])] += r["count"]
-    if not counts.sum((0, 1)).all():
-        return np.zeros((len(MEASURES), BINS)).tolist()
-    share = (counts + 0.5) / (counts.sum(1, keepdims=True) + 0.5 * BINS)
-    return np.log(share[:, :, 1] / share[:, :, 0]).tolist()
+    return F.arrow_udf(run, "double").asNondeterministic()(text)
 
 
 def shrinkage(groups: DataFrame, mean: float) -> float:
@@ -95,18 +122,18 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, key: s
 
     ``labels`` has ``key`` and ``good`` (0 or 1; null rows don't count).  Columns of the
     input with the added names are replaced.  Null hosts or paths form a group of their
-    own.  Null and empty texts are judged by the same measures, all 0.  Without labels
+    own.  Null and empty texts are judged by their measures alone, all 0.  Without labels
     every document scores 0.5 and is accepted.  Repeated rows each get the same result.
     """
-    made = {"evidence", "site_prior", "quality_score", "accepted", "measures", "host_key", "path_key"}
+    made = {"evidence", "site_prior", "quality_score", "accepted", "host_key", "path_key"}
     others = [c for c in docs.columns if c not in made]
     keyed = docs.withColumns({"host_key": F.coalesce(host.cast("string"), F.lit("")),
                               "path_key": F.coalesce(path.cast("string"), F.lit(""))}).select(*others, "host_key", "path_key")
-    known = (labels.where(F.col(good).isin(0, 1)).groupBy(key).agg(F.max(good).cast("int").alias("is_good")))
-    labelled = keyed.select(key, text, "host_key", "path_key").join(known, key)
-    table = evidence_table(labelled.select("is_good", text_measures(F.col(text)).alias("measures")), "measures", "is_good")
+    weights = labelled.fit(docs, labels, good, SAMPLE, train, key, text)
 
-    paths = labelled.groupBy("host_key", "path_key").agg(F.count("*").alias("n"), F.sum("is_good").alias("good"))
+    known = labels.where(F.col(good).isin(0, 1)).groupBy(key).agg(F.max(good).cast("int").alias("is_good"))
+    paths = (keyed.select(key, "host_key", "path_key").join(known, key)
+             .groupBy("host_key", "path_key").agg(F.count("*").alias("n"), F.sum("is_good").alias("good")))
     hosts = paths.groupBy("host_key").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
     total = hosts.agg(F.sum("good"), F.sum("n")).first()
     mean = (total[0] + 1) / (total[1] + 2) if total[1] else 0.5
@@ -115,11 +142,8 @@ def judge(docs: DataFrame, labels: DataFrame, host: Column, path: Column, key: s
     paths = paths.join(hosts, "host_key").select("host_key", "path_key", (
         (F.col("good") + by_path * F.col("host_share")) / (F.col("n") + by_path)).alias("path_share"))
 
-    rows = F.array(*(F.array(*map(F.lit, row)) for row in table))
-    evidence = F.aggregate(F.zip_with("measures", rows, lambda bin, row: F.get(row, bin)), F.lit(0.0), lambda a, b: a + b)
     odds = F.col("evidence") + F.log(F.col("site_prior") / (1 - F.col("site_prior")))
-    return (keyed.withColumn("measures", text_measures(F.col(text)))
-            .withColumn("evidence", evidence).drop("measures")
+    return (keyed.withColumn("evidence", text_evidence(docs.sparkSession, F.col(text), weights))
             .join(hosts, "host_key", "left").join(paths, ["host_key", "path_key"], "left")
             .withColumn("site_prior", F.coalesce("path_share", "host_share", F.lit(mean)))
             .withColumn("quality_score", 1 / (1 + F.exp(-odds)))

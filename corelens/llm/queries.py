@@ -32,8 +32,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document by a network that learns from three quarters of the labelled ones."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    labelled = docs.where(~held_out).join(read(spark, base_dir, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.train(*toxicity.sample_labelled(labelled, "text", "toxic", "doc_id", toxicity.SAMPLE))
+    model = toxicity.learn(docs.where(~held_out), read(spark, base_dir, "labels"))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int")))
 
@@ -81,10 +80,8 @@ def check_fertility(spark: SparkSession, base_dir: str) -> DataFrame:
 def round_trip_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document under a public vocabulary, and whether they decode to the very same text."""
     path = vocabulary("piece_bpe_32k.model")
-    coded = read(spark, base_dir, "documents").select("doc_id", "text", viterbi.encode(F.col("text"), path).alias("ids"))
-    text = F.coalesce("text", F.lit(""))
-    return coded.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
-                        (viterbi.decode(F.col("ids"), path) == text).alias("same_text"))
+    coded = read(spark, base_dir, "documents").select("doc_id", viterbi.round_trip(F.col("text"), path).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_pieces"), "coded.ids", "coded.same_text")
 
 
 def score_language(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each word enters as a learned vector of the word itself, if the vocabulary has i
 the mean of learned vectors of its character trigrams.  A gated recurrent network reads
 a window in both directions, attention weighs its steps, and a logistic unit scores the
 pooled state.  A long word, or a clause in a script without spaces, takes several steps.  A document scores as high as its highest window.  Everything is NumPy:
-training on the Spark driver over a bounded sample, scoring inside the tasks that hold
-the documents.
+training in one task over a bounded sample, scoring inside the tasks that hold the
+documents.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corelens.llm import labelled
 from corelens.llm.texts import Runs, Texts, cut_runs, hash_runs, lower_ascii, mix, read_texts, slices, word_classes
 
 WINDOW, STRIDE = 32, 16
@@ -317,12 +318,9 @@ def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0)
 
 
-def sample_labelled(labelled: DataFrame, text: str, label: str, key: str, most: int) -> tuple[pa.Array, np.ndarray]:
-    """At most ``most`` rows of each label, drawn by a hash of their key, so that reruns draw the same."""
-    rows = [labelled.where(F.col(label) == value).orderBy(F.xxhash64(key), key).limit(most).select(text, F.col(label).cast("int"))
-            for value in (0, 1)]
-    table = rows[0].union(rows[1]).toArrow()
-    return table.column(0).combine_chunks(), table.column(1).to_numpy()
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> ToxicityModel:
+    """A network trained on at most ``SAMPLE`` texts of each label."""
+    return labelled.fit(docs, labels, label, SAMPLE, train, key, text)
 
 
 def toxicity(spark, text: Column, model: ToxicityModel) -> Column:

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a Viterbi search over many words at once.
 
 A text is split before its spaces, where no piece runs on.  Distinct words of equal
-length advance together byte by byte: the hashes of all substrings that end there are
+length, or nearly so for long ones, advance together byte by byte: the hashes of all substrings that end there are
 looked up among the sorted hashes of the vocabulary, and the best way to reach the byte
 is kept as a back pointer.
 """
@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +22,8 @@ from corelens.llm.texts import Lexicon, PrefixHashes, Runs, Texts, cut_runs, has
 SPACE = "▁"
 #: How much less likely a byte piece is than the least likely other piece.
 BYTE_PENALTY = 10.0
+#: Bytes up to which only words of the very same length advance together.
+LONG = 32
 #: Cells of the tables that are alive while words of one length are searched.
 CELLS = 1 << 20
 
@@ -77,8 +80,11 @@ class Pieces:
         found[maybe] = self.ids[at]
         return score, found
 
-    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best pieces of words of one length, given as rows of bytes: all ids, and how many each word has."""
+    def search(self, words: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best pieces of words that advance together: all ids, and how many each word has.
+
+        Every row holds the bytes of a word, and after its ``length`` any others.
+        """
         n, size = words.shape
         hashes = PrefixHashes(words.ravel())
         best, piece, back = np.zeros((size + 1, n)), np.zeros((size + 1, n), np.int32), np.ones((size + 1, n), np.int32)
@@ -95,7 +101,7 @@ class Pieces:
             better = chosen > best[end]
             best[end][better], piece[end][better] = chosen[better], ids[top, every][better]
             back[end][better] = lengths[top][better]
-        at, out, count = np.full(n, size), np.zeros((n, size), np.int32), np.zeros(n, np.int64)
+        at, out, count = length.copy(), np.zeros((n, size), np.int32), np.zeros(n, np.int64)
         active = np.arange(n)
         while len(active):
             count[active] += 1
@@ -109,11 +115,15 @@ class Pieces:
         size = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), np.uint8)
         start, counts, parts, owners = np.cumsum(size) - size, np.zeros(len(words), np.int64), [], []
-        for length in np.unique(size):
-            same = np.flatnonzero(size == length)
+        # Longer words are rare, so those of about equal length go together.
+        step = 1 << np.maximum(np.frexp(size / LONG)[1], 0)
+        padded = -(-size // step) * step
+        for length in np.unique(padded):
+            same = np.flatnonzero(padded == length)
             for i in range(0, len(same), max(1, CELLS // int(length * 32))):
                 some = same[i:i + max(1, CELLS // int(length * 32))]
-                ids, counts[some] = self.search(data[start[some][:, None] + np.arange(length)])
+                at = np.minimum(start[some][:, None] + np.arange(length), len(data) - 1)
+                ids, counts[some] = self.search(data[at], size[some])
                 parts.append(ids)
                 owners.append(np.repeat(some, counts[some]))
         order = np.argsort(np.concatenate(owners), kind="stable")
@@ -170,3 +180,16 @@ def decode(ids: Column, vocabulary: str) -> Column:
         return decode_ids(column, _lexicon(vocabulary).encode).cast(pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(ids)
+
+
+def round_trip(text: Column, vocabulary: str) -> Column:
+    """``ids`` of a text, and ``same_text``: whether they decode to the very same bytes.  Null is an empty text."""
+    def run(column: pa.Array) -> pa.Array:
+        lexicon, ids, same = _lexicon(vocabulary), [], []
+        for part in slices(column):
+            ids.append(encode_texts(part, lexicon))
+            same.append(pc.equal(decode_ids(ids[-1], lexicon.encode), pc.fill_null(part, "").cast(pa.large_string())))
+        ids, same = pa.chunked_array(ids, pa.list_(pa.int32())), pa.chunked_array(same, pa.bool_())
+        return pa.StructArray.from_arrays([ids.combine_chunks(), same.combine_chunks()], ["ids", "same_text"])
+
+    return F.arrow_udf(run, "ids array<int>, same_text boolean").asNondeterministic()(text)

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corelens.llm import viterbi
@@ -34,3 +35,31 @@ def test_odd_texts_come_back_exactly(spark, odd_docs, odd_rows, no_docs, tokeniz
     assert all(r["back"] == (r["text"] or "") for r in rows) and len(rows) == len(texts)
     assert [r["ids"] for r in rows if not r["text"]] == [[], []]
     assert no_docs.select(viterbi.encode(F.col("text"), path)).count() == 0
+    both = docs.select("text", viterbi.round_trip(F.col("text"), path).alias("coded")).collect()
+    assert [(r["text"], r["coded"]["ids"]) for r in both] == [(r["text"], r["ids"]) for r in rows]
+    assert all(r["coded"]["same_text"] for r in both)
+
+
+def test_ids_are_those_of_the_library(tmp_path):
+    from sentencepiece import SentencePieceProcessor
+    from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+    r, model = np.random.default_rng(5), ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.remove_extra_whitespaces = False
+    kinds = ModelProto.SentencePiece
+    made = {"▁" * int(r.integers(0, 2)) + "".join(r.choice(list("abc中"), r.integers(1, 5))) for _ in range(200)} | {"▁"}
+    rows = ([("<unk>", 0, kinds.UNKNOWN), *((f"<0x{b:02X}>", 0, kinds.BYTE) for b in range(256))]
+            + [(p, float(r.uniform(-9, -1)), kinds.NORMAL) for p in sorted(made)])
+    for piece, score, kind in rows:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    path = tmp_path / "made.model"
+    path.write_bytes(model.SerializeToString())
+    library, ours = SentencePieceProcessor(model_file=str(path)), viterbi.Lexicon(viterbi.Pieces.load(str(path)))
+    words = ["".join(r.choice(list("abc中"), int(n))) for n in (*r.integers(1, 60, 300), 700, 900, 3000)]
+    texts = [" ".join(words[i:i + 7]) for i in range(0, len(words), 7)]
+    found = viterbi.encode_texts(pa.array(texts), ours).to_pylist()
+    scores = np.array([s for _, s, _ in rows])
+    for text, ids in zip(texts, found):
+        expected = library.encode(text)
+        assert len(ids) == len(expected) and np.isclose(scores[ids].sum(), scores[expected].sum()), text
