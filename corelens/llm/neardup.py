@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corelens.llm.components import components
-from corelens.llm.texts import Runs, Texts, find_runs, hash_runs, lower_ascii, mix, read_texts, slices, word_classes
+from corelens.llm.texts import (Runs, Texts, find_runs, hash_runs, lower_ascii, mix, read_texts, slices, small_batches,
+                                 word_classes)
 from corelens.session import scratch_path
 
 SHINGLE, SIMILAR = 5, 0.8
@@ -261,7 +262,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     root = scratch_path(spark, "near-duplicates")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{root}/{name}")
+        with small_batches(spark):
+            table.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
     signed = F.arrow_udf(_sign, T.StructType([

@@ -21,6 +21,8 @@ from corelens.llm.texts import Texts, cut_runs, hash_runs, lower_ascii, mix, rea
 
 #: Labelled texts of each kind that the classifier learns from at most.
 SAMPLE = 5000
+#: Bytes of text that are weighed at a time.
+SLICE = 1 << 18
 #: Buckets of hashed words, and bins of each measure.
 WORDS, BINS, MEASURES = 1 << 14, 16, 4
 #: Letters, digits and bytes of other scripts make words; so do stretches of symbols.  Spaces and controls part them.
@@ -88,7 +90,7 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = 200, rate: float =
 
 def weigh(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The evidence of each text."""
-    found = [_sums(*read_features(read_texts(part)), weights) for part in slices(column)]
+    found = [_sums(*read_features(read_texts(part)), weights) for part in slices(column, SLICE)]
     return np.concatenate(found) if found else np.zeros(0)
 
 

@@ -8,22 +8,39 @@ slice of documents instead of a call per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes that separate words: space and the controls tab to carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Arrays of eight bytes per text byte are alive while a slice is worked on.
 SLICE_BYTES = 1 << 20
 
+#: Rows that pass to Python at a time where whole texts do; the default for narrow rows is ten times that.
+BATCH_ROWS = 1000
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run within hold fewer texts in memory between Spark and Python."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def lower_ascii() -> np.ndarray:
     """Byte table that turns A-Z into a-z and keeps everything else."""
     table = np.arange(256, dtype=np.uint8)

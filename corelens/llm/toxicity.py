@@ -24,6 +24,8 @@ from corelens.llm.texts import Runs, Texts, cut_runs, hash_runs, lower_ascii, mi
 
 WINDOW, STRIDE = 32, 16
 TRIGRAM_BUCKETS, WORD_SIZE, HIDDEN = 4096, 8, 8
+#: Bytes of text whose windows are scored at a time.
+SLICE = 1 << 18
 #: Windows that go through the network together.
 BLOCK = 1024
 #: Training texts of each label at most, and the score from which a text counts as toxic.
@@ -307,7 +309,7 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = 250, rate: float =
 def score_texts(model: ToxicityModel, column: pa.Array) -> np.ndarray:
     """The highest window score of each text; a text without words scores 0."""
     out = []
-    for part in slices(column):
+    for part in slices(column, SLICE):
         words = read_windows(read_texts(part))
         best = np.zeros(len(part))
         if not model.trained:
