@@ -31,6 +31,18 @@ def ticks_of_range(time_range: DataFrame, step_s: int) -> DataFrame:
                              floor_to(micros("_hi"), step_us).alias("_last_tick"))
 
 
+def clip_ticks(bounds: DataFrame, step_s: int, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Tick ranges cut to those from ``start`` to ``end``, both included."""
+    step_us = step_s * MICROS
+    if start is not None:
+        first = ceil_to(micros(F.lit(start).cast("timestamp")), step_us)
+        bounds = bounds.withColumn("_first_tick", F.greatest("_first_tick", first))
+    if end is not None:
+        last = floor_to(micros(F.lit(end).cast("timestamp")), step_us)
+        bounds = bounds.withColumn("_last_tick", F.least("_last_tick", last))
+    return bounds
+
+
 def site_tick_bounds(samples: DataFrame, step_s: int = 15) -> DataFrame:
     """One row per site: first and last tick (epoch micros)."""
     return ticks_of_range(site_time_range(samples), step_s)

@@ -95,3 +95,14 @@ def extract_throughput(reports: DataFrame) -> DataFrame:
         "report_id", "site", "ts", "parallel_streams",
         F.when(usable, F.round(bps / 1e6, 2)).otherwise(F.lit(0.0)).alias("mbps"),
         (~F.coalesce(usable, F.lit(False))).alias("failed"))
+
+
+def throughput_by_phase(tests: DataFrame) -> DataFrame:
+    """Tests, failures, throughput, streams and replicas per site and load phase.
+
+    ``tests`` are rows of ``extract_throughput`` with ``load_phase`` and ``replicas``.
+    """
+    passed = F.when(~F.col("failed"), F.col("mbps"))
+    return tests.groupBy("site", "load_phase").agg(
+        F.count("*").alias("n_tests"), F.count_if("failed").alias("n_failed"), F.avg(passed).alias("mean_mbps"),
+        F.max(passed).alias("max_mbps"), F.avg("parallel_streams").alias("mean_streams"), F.avg("replicas").alias("mean_replicas"))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corelens.functions.values import MICROS, micros
+
 MEASURES = ["cpu_upf_pct", "upf_replicas", "pod_restarts", "lat_p50_ms", "lat_p95_ms",
             "lat_p99_ms"]
 DESCRIBED = MEASURES + ["ue_count"]
@@ -253,3 +255,20 @@ def scenario_timeline(snapshots: DataFrame, measures: list[str] | None = None) -
         "snapshot_id", "run_id", "site", "scenario", "ts", "phase",
         ((F.unix_micros("ts") - start) / 60e6).alias("elapsed_min"), *filled,
         gaps.alias("n_filled"))
+
+
+def run_event_log(tables: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """One log per run from tables with differing columns, in order of time.
+
+    ``tables`` has under each source name a table, its id column and its time column.
+    Other columns keep their names and are NULL for sources without them.
+    """
+    log = None
+    for source, (rows, key, time) in tables.items():
+        rows = rows.withColumnsRenamed({key: "source_id", time: "ts"}).withColumn("source", F.lit(source))
+        log = rows if log is None else log.unionByName(rows, allowMissingColumns=True)
+    run = Window.partitionBy("run_id")
+    started = F.min(micros("ts")).over(run)
+    return log.withColumns({
+        "seq": F.row_number().over(run.orderBy("ts", "source", "source_id")).cast("long"),
+        "elapsed_min": (micros("ts") - started) / F.lit(60.0 * MICROS)})

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corelens.functions.values import is_finite, parse_value
+from corelens.functions.values import HPA_CURRENT, is_finite, parse_value
 from corelens.operators import counters, live, parsing, runs
 from corelens.operators.cleaning import finite_series_samples
-from corelens.operators.phases import clean_phase_log, tag_phase
+from corelens.operators.phases import clean_phase_log, latest_within, tag_phase
 from corelens.session import ensure_utc, scratch_path
 from corelens.sources.tables import SCHEMAS, read_table
 
@@ -107,6 +107,24 @@ def extract_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsing.extract_throughput(table(spark, base_dir, "iperf_reports"))
 
 
+def throughput_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load tests per site and load phase: throughput, failures, streams and data-plane replicas at the time."""
+    replicas = (table(spark, base_dir, "metric_samples").filter(F.col("metric_name") == HPA_CURRENT)
+                .select("site", "ts", parse_value("value").alias("value")).filter(is_finite("value")))
+    tests = latest_within(extract_throughput(spark, base_dir), replicas, 300, "replicas")
+    return parsing.throughput_by_phase(tag_phase(tests, clean_phase_log(table(spark, base_dir, "phase_log"))))
+
+
+def run_event_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Snapshots, autoscaler changes and planned spikes of every run in one order of time."""
+    log = runs.run_event_log({
+        "snapshot": (snapshots(spark, base_dir), "snapshot_id", "ts"),
+        "scale_event": (table(spark, base_dir, "scale_events"), "event_id", "ts"),
+        "spike": (table(spark, base_dir, "spike_schedule"), "spike_id", "spike_start_ts")})
+    return log.select("run_id", "seq", "source", "source_id", "site", "ts", "elapsed_min", "scenario", "phase", "ue_count",
+                      *runs.MEASURES, "from_replicas", "to_replicas", "event", "rep", "duration_s", "peak_ue")
+
+
 def p99_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-null p99 latency of every snapshot, with scenario and replicas."""
     return (snapshots(spark, base_dir)

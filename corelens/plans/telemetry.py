@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corelens.functions.values import (
     AMF_SESSIONS, CPU_SECONDS, HPA_CURRENT, REG_FAILURES, REG_REQUESTS, is_finite, parse_value)
-from corelens.operators import alerts, audit, cleaning, counters
+from corelens.operators import alerts, audit, catalogue, cleaning, counters, selection
 from corelens.operators.phases import clean_phase_log as phase_intervals_of, first_breach as first_breach_of, tag_phase
 from corelens.session import ensure_utc, scratch_path
 from corelens.sources.tables import read_table
@@ -44,6 +44,14 @@ def site_bounds(spark: SparkSession, base_dir: str, step_s: int = 15) -> DataFra
     return counters.site_tick_bounds(raw.filter(is_finite("value")), step_s)
 
 
+def select_series(spark: SparkSession, base_dir: str, metric_name: str = CPU_SECONDS,
+                  matchers: list[tuple[str, str, str]] = (("namespace", "=", "core"), ("pod", "=~", "upf-.*")),
+                  start: str | None = None, end: str | None = None) -> DataFrame:
+    """Raw samples of one metric by label matchers and time range; by default CPU of the data plane."""
+    return selection.select_series(raw_samples(spark, base_dir), metric_name, matchers, start, end).select(
+        "ts", "site", "metric_name", "namespace", "pod", "exported_pod", "instance", "value")
+
+
 def clean_samples(spark: SparkSession, base_dir: str, drop_inf: bool = False) -> DataFrame:
     return cleaning.clean_samples(raw_samples(spark, base_dir), drop_inf)
 
@@ -98,6 +106,25 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
                         "load_phase", "date")
 
 
+def export_metric_catalogue(spark: SparkSession, base_dir: str, out_dir: str | None = None, step_s: int = 15,
+                            start: str | None = None, end: str | None = None) -> DataFrame:
+    """Evaluate the metric catalogue on a regular grid, tag load phases and write one output per metric.
+
+    Writes ``metrics`` with a folder per metric that has rows, sorted by time and pod inside
+    each file, and ``gaps``, where exported series pause for over 30 s.  ``start`` and
+    ``end`` (both included) bound the grid.  Returns the exported rows as read back.
+    """
+    out_dir = out_dir or scratch_path(spark, "metric_catalogue")
+    samples, bounds = with_bounds(spark, base_dir, catalogue.SOURCES, step_s)
+    values = catalogue.evaluate(samples, counters.clip_ticks(bounds, step_s, start, end), step_s)
+    rows = tag_phase(values, clean_phase_log(spark, base_dir), ts_col="timestamp").select(*catalogue.COLUMNS)
+    catalogue.write_by_metric(rows, f"{out_dir}/metrics")
+    table = spark.read.schema(rows.schema).parquet(f"{out_dir}/metrics")
+    series = table.select("site", "metric_name", F.col("pod_name").alias("entity"), F.col("timestamp").alias("ts"))
+    audit.find_gaps(series).write.mode("overwrite").parquet(f"{out_dir}/gaps")
+    return table.select(*catalogue.COLUMNS)
+
+
 def counter_increase(spark: SparkSession, base_dir: str, metric_name: str = CPU_SECONDS,
                      range_s: float = 300, step_s: int = 15) -> DataFrame:
     samples, bounds = with_bounds(spark, base_dir, [metric_name], step_s)
@@ -162,6 +189,20 @@ def held_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.alert_episodes(alerts.alert_conditions(samples, bounds), bounds)
 
 
+def fault_alert_coverage(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         grace_s: int = 300) -> DataFrame:
+    """Per injected fault, the fired alerts that answered it and how soon.
+
+    Writes the fired alerts that answer no fault to ``unanswered`` under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "fault_alert_coverage")
+    faults = read_table(spark, base_dir, "fault_intervals")
+    alerts.answering_alerts(held_alerts(spark, base_dir), faults, grace_s).write.mode("overwrite").parquet(f"{out_dir}/answers")
+    answers = spark.read.parquet(f"{out_dir}/answers")
+    answers.filter("fault_id is null").drop("fault_id").write.mode("overwrite").parquet(f"{out_dir}/unanswered")
+    return alerts.fault_coverage(answers, faults)
+
+
 def group_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.group_notifications(held_alerts(spark, base_dir))
 

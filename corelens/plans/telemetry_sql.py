@@ -99,17 +99,17 @@ c AS (
 SELECT site, entity, make_timestamp(tick) AS tick, changes, changes > 0 AS changed FROM c
 """
 
-_GRID = """
+GRID_CTE = """
 grid AS (
   SELECT t.site, s.metric_name, s.entity, t.tick, arg_max(s.value, (s.us, s.value)) AS value
   FROM ticks t JOIN fs s ON s.site = t.site AND s.us > t.tick - 300000000 AND s.us <= t.tick
   GROUP BY ALL)"""
 
-SAMPLE_ON_GRID_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + _GRID + """
+SAMPLE_ON_GRID_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + GRID_CTE + """
 SELECT site, metric_name, entity, make_timestamp(tick) AS tick, value FROM grid
 """
 
-REPLICAS_AT_MAX_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + _GRID + """
+REPLICAS_AT_MAX_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + GRID_CTE + """
 SELECT c.site, c.entity, make_timestamp(c.tick) AS tick, c.value AS current, m.value AS maximum,
        c.value >= m.value AS at_max
 FROM grid c JOIN grid m ON m.site = c.site AND m.entity = c.entity AND m.tick = c.tick
@@ -131,9 +131,10 @@ per_site AS (
          sum(increase) FILTER (WHERE metric_name = 'fivegs_amffunction_rm_reginitreq') AS ok,
          sum(increase) FILTER (WHERE metric_name = 'fivegs_amffunction_rm_reginitfail') AS fail
   FROM inc GROUP BY site, tick)
-SELECT site, make_timestamp(tick) AS tick,
-       least(100.0, 100.0 * (1 - coalesce(fail, 0) / greatest(ok, 1.0))) AS success_pct
-FROM per_site WHERE ok IS NOT NULL
+SELECT t.site, make_timestamp(t.tick) AS tick,
+       CASE WHEN ok IS NULL THEN 100.0
+            ELSE least(100.0, 100.0 * (1 - coalesce(fail, 0) / greatest(ok, 1.0))) END AS success_pct
+FROM ticks t LEFT JOIN per_site p ON p.site = t.site AND p.tick = t.tick
 """
 
 INGEST_METRIC_SAMPLES_SQL = "WITH " + FINITE_SAMPLES_CTE + "," + _KEPT_ENTRIES + """,
@@ -153,7 +154,7 @@ _CONDITIONS = (FINITE_SAMPLES_CTE + ","
                + rate_cte("r30", "'container_cpu_usage_seconds_total'", 30) + ","
                + rate_cte("r120", "'container_cpu_usage_seconds_total'", 120) + ","
                + rate_cte("i300", "'kube_pod_container_status_restarts_total'", 300) + ","
-               + _GRID + """,
+               + GRID_CTE + """,
 at_max AS (
   SELECT c.site, c.entity, c.tick, c.value >= m.value AS hit
   FROM grid c JOIN grid m ON m.site = c.site AND m.entity = c.entity AND m.tick = c.tick
