@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corelens.llm.hotkeys import look_up
 from corelens.llm.texts import (Lexicon, Runs, Texts, cut_runs, find_runs, hash_runs, mix, read_texts, slices, spans,
                                  word_classes)
 from corelens.session import scratch_path
@@ -138,5 +139,9 @@ def judge(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "te
         width = RANGES * (q[2] - q[0]) + (floor + SHORT / F.sqrt(F.greatest("n_tokens", F.lit(1)))) * F.greatest(q[1], F.lit(0.5))
         # Few byte tokens and an even use of tokens are never a fault.
         inside &= {"chars_per_token": F.abs(F.col(c) - q[1]), "byte_share": F.col(c) - q[1], "token_entropy": q[1] - F.col(c)}[c] <= width
-    return (rows.join(by_group, "group", "left").join(by_length, ["group", "length_class"], "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .select(F.col("key").alias(key), *COUNTS, *judged, "base_failed", "kept"))
+    bands = (rows.groupBy("group", "length_class").agg(F.count("*").alias("rows"))
+             .join(by_group, "group", "left").join(by_length, ["group", "length_class"], "left"))
+    bands.write.parquet(f"{path}-bands")
+    judged_rows = look_up(rows, docs.sparkSession.read.parquet(f"{path}-bands"), ["group", "length_class"], "rows")
+    return (judged_rows.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
+            .select(F.col("key").alias(key), *COUNTS[:5], "base_failed", "kept", *COUNTS[5:], *judged))

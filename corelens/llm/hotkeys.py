@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 HOT = 1 / 2000
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str | list[str], count: str) -> DataFrame:
     """Add to each row the columns of ``table`` for its key; all keys are there, once.
 
     ``count`` is the column of ``table`` that holds the number of rows of each key.  The

@@ -138,8 +138,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.nd
         left = np.flatnonzero(count[size:capacity])
         if len(left):
             # Moving one sequence from gap g to g - size changes the sum by 2 * (count[g - size] - count[g] + 1);
-            # a sequence that becomes full leaves the sum.
-            change = np.where(left > 0, count[left] + 1, 0) - count[left + size]
+            # one that becomes full leaves the sum, which changes it by 1 - 2 * count[g].
+            change = np.where(left > 0, 2 * count[left] + 2, 1) - 2 * count[left + size]
             gap = int(left[np.argmin(change)]) + size
             chosen = waiting[gap].pop()
             count[gap] -= 1

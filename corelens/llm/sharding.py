@@ -2,7 +2,9 @@
 
 Rows are shuffled by a seeded hash and ranked within their source.  Sorted by rank as a
 fraction of the source's rows, all sources run evenly through the table, and cutting it
-into equal runs gives every shard its share of each source, to within a row.
+into equal runs gives every shard its share of each source, to within a row.  Where
+between two ranks the rows of a source lie is a hash of its name, so that small sources
+don't all fall into the middle.
 """
 
 from __future__ import annotations
@@ -43,11 +45,11 @@ def interleave(docs: DataFrame, shards: int, source: str = "source", key: str =
     """
     others = [c for c in docs.columns if c not in ("shard", "slot")]
     slim = docs.select(F.col(key).alias("key"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"))
-    shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / F.lit(2.0**53)
+    unit = lambda column: F.shiftrightunsigned(F.xxhash64(F.lit(seed), column), 11) / F.lit(2.0**53)
     cells = slim.count() // CELL_ROWS + 1
-    ranked = _rank(slim.withColumn("place", shuffled), "source", "place", ["key"], cells)
+    ranked = _rank(slim.withColumn("place", unit("key")), "source", "place", ["key"], cells)
     path = scratch_path(docs.sparkSession, "interleaved")
-    ranked.select("key", "source", ((F.col("rank") + 0.5) / F.col("total")).alias("place"), F.lit(0).alias("all")).write.parquet(path)
+    ranked.select("key", "source", ((F.col("rank") + unit("source")) / F.col("total")).alias("place"), F.lit(0).alias("all")).write.parquet(path)
     placed = _rank(docs.sparkSession.read.parquet(path), "all", "place", ["source", "key"], cells)
     shard = F.expr(f"rank * {shards} div total")
     places = (placed.withColumn("shard", shard)

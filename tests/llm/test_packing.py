@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,3 +48,19 @@ def test_sequences_are_hardly_more_than_the_tokens_need():
 
 def test_empty_table(no_docs, tokenizer_dir):
     assert packing.pack(no_docs, f"{tokenizer_dir}/word_bpe_49k.json").count() == 0
+
+
+def test_every_placement_makes_the_sum_of_squares_smallest():
+    r = np.random.default_rng(6)
+    lengths = r.integers(1, 40, 400)
+    sequence, offset = packing.sum_of_squares(lengths, 40)
+    gaps = {}
+    for i in np.argsort(-lengths, kind="stable"):
+        size = lengths[i]
+        total = lambda g: sum(n * n for k, n in Counter(g).items() if k)
+        room = {s: g for s, g in gaps.items() if g >= size}
+        after = {s: total([*(x for k, x in gaps.items() if k != s), g - size]) for s, g in room.items()}
+        chosen = sequence[i]
+        assert (chosen in room and after[chosen] == min(after.values())) if room else chosen not in gaps
+        gaps[chosen] = gaps.get(chosen, 40) - size
+        assert offset[i] + size + gaps[chosen] == 40

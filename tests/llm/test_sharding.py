@@ -29,3 +29,10 @@ def test_odd_rows(odd_docs, no_docs):
     assert sorted(Counter(r["shard"] for r in found).values()) == [3, 3, 4]
     assert len({(r["shard"], r["slot"]) for r in found}) == 10
     assert sharding.interleave(no_docs, 3).count() == 0
+
+
+def test_sources_with_one_row_spread_over_all_shards(spark):
+    rows = [(k, "large" if k < 700 else f"s{k}") for k in range(1000)]
+    found = sharding.interleave(spark.createDataFrame(rows, "doc_id long, source string"), 10).collect()
+    single = Counter(r["shard"] for r in found if r["source"] != "large")
+    assert len(single) == 10 and max(single.values()) < 60
