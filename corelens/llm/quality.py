@@ -75,14 +75,17 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = 200, rate: float =
     weights, first, second = (np.zeros(WORDS + BINS * MEASURES) for _ in range(3))
     if not 0 < labels.sum() < len(labels):
         return weights
-    parts = [read_features(read_texts(part)) for part in slices(texts)]
-    number, value = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
-    size = np.concatenate([np.diff(p[2]) for p in parts])
-    start, owner = np.append(0, np.cumsum(size)), np.repeat(np.arange(len(size)), size)
+    parts, at = [], 0
+    for part in slices(texts, SLICE):
+        number, value, start = read_features(read_texts(part))
+        parts.append((number.astype(np.int32), value.astype(np.float32), start, labels[at:at + len(part)]))
+        at += len(part)
     odds = math.log(labels.sum() / (len(labels) - labels.sum()))
     for count in range(1, updates + 1):
-        error = 1 / (1 + np.exp(-np.clip(odds + _sums(number, value, start, weights), -30, 30))) - labels
-        slope = np.bincount(number, error[owner] * value, len(weights)) / len(labels) + decay * weights
+        slope = decay * weights
+        for number, value, start, label in parts:
+            error = 1 / (1 + np.exp(-np.clip(odds + _sums(number, value, start, weights), -30, 30))) - label
+            slope += np.bincount(number, np.repeat(error, np.diff(start)) * value, len(weights)) / len(labels)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope * slope
         weights = weights - rate * (first / (1 - 0.9 ** count)) / (np.sqrt(second / (1 - 0.99 ** count)) + 1e-8)
     return weights

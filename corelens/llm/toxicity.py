@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corelens.llm import labelled
-from corelens.llm.texts import Runs, Texts, cut_runs, hash_runs, lower_ascii, mix, read_texts, slices, word_classes
+from corelens.llm.texts import Runs, Texts, cut_runs, hash_runs, lower_ascii, mix, read_texts, slices, spans, word_classes
 
 WINDOW, STRIDE = 32, 16
 TRIGRAM_BUCKETS, WORD_SIZE, HIDDEN = 4096, 8, 8
@@ -112,21 +112,22 @@ def read_windows(texts: Texts) -> Words:
 
 def gather_windows(column: pa.Array) -> Words:
     """Windows of many texts, read slice by slice, with one numbering of words and texts."""
-    parts, starts, start = [], [], 0
-    for part in slices(column):
-        parts.append(read_windows(read_texts(part)))
-        starts.append(start)
+    parts, fresh, known, start = [], [], np.zeros(0, np.uint64), 0
+    for part in slices(column, SLICE):
+        words = read_windows(read_texts(part))
+        new = ~np.isin(words.hashes, known)
+        kept = new[words.trigram_word]
+        fresh.append((words.hashes[new], words.trigrams[kept], np.bincount(words.trigram_word, minlength=len(new))[new]))
+        known = np.union1d(known, words.hashes)
+        parts.append((words.hashes, words.windows, words.window_text + start))
         start += len(part)
     if not parts:
         return read_windows(read_texts(column))
-    hashes, first, word = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
-    before = np.cumsum([0, *(len(p.hashes) for p in parts)])
-    owner = np.concatenate([p.trigram_word + b for p, b in zip(parts, before)])
-    kept = np.isin(owner, first)
-    order = np.argsort(word[owner[kept]], kind="stable")
-    windows = [np.append(word[b:c], -1)[p.windows].astype(np.int32) for p, b, c in zip(parts, before, before[1:])]
-    return Words(hashes, np.concatenate([p.trigrams for p in parts])[kept][order], word[owner[kept]][order],
-                 np.concatenate(windows), np.concatenate([p.window_text + s for p, s in zip(parts, starts)]))
+    hashes, trigrams, counts = (np.concatenate([f[k] for f in fresh]) for k in range(3))
+    order, begin = np.argsort(hashes), np.cumsum(counts) - counts
+    windows = [np.append(np.searchsorted(known, h), -1).astype(np.int32)[w] for h, w, _ in parts]
+    return Words(known, trigrams[spans(begin[order], counts[order])], np.repeat(np.arange(len(known)), counts[order]),
+                 np.concatenate(windows), np.concatenate([t for *_, t in parts]))
 
 
 def _mean_by(values: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -257,6 +258,20 @@ def _some(words: Words, windows: np.ndarray) -> tuple[Words, np.ndarray]:
     return Words(words.hashes[used], words.trigrams[kept], number[words.trigram_word[kept]], windows, words.window_text), number[windows]
 
 
+def _texts_with(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, how many texts and how many toxic ones it stands in; some texts are read at a time."""
+    n = len(words.hashes)
+    docs, toxic = np.zeros(n, np.int64), np.zeros(n)
+    cuts = np.unique(np.searchsorted(words.window_text, words.window_text[::BLOCK])) if len(words.windows) else np.zeros(0, int)
+    for a, b in zip(cuts, np.append(cuts[1:], len(words.windows))):
+        pairs = np.unique(words.windows[a:b] + (n + 1) * words.window_text[a:b, None].astype(np.int64))
+        word, text = pairs % (n + 1), pairs // (n + 1)
+        held = word < n
+        docs += np.bincount(word[held], minlength=n)
+        toxic += np.bincount(word[held], labels[text[held]], n)
+    return docs, toxic
+
+
 def train(texts: pa.Array, labels: np.ndarray, updates: int = 250, rate: float = 0.01, batch: int = 256,
           least_docs: int = 3, seed: int = 7) -> ToxicityModel:
     """Fit the network on labelled texts whose toxic words may stand in any window.
@@ -268,18 +283,15 @@ def train(texts: pa.Array, labels: np.ndarray, updates: int = 250, rate: float =
     """
     labels = np.asarray(labels, np.float32)
     words = gather_windows(texts)
-    position = np.unique(words.windows.astype(np.int64) + (len(words.hashes) + 1) * words.window_text[:, None])
-    word, text = position % (len(words.hashes) + 1), position // (len(words.hashes) + 1)
-    held = word < len(words.hashes)
-    word, text = word[held], text[held]
-    docs, toxic = np.bincount(word, minlength=len(words.hashes)), np.bincount(word, labels[text], len(words.hashes))
+    docs, toxic = _texts_with(words, labels)
     model = ToxicityModel.fresh(np.sort(words.hashes[docs >= least_docs]), seed)
     model.prior = float(labels.mean()) if len(labels) else 0.0
     if not len(words.windows) or not 0 < labels[np.unique(words.window_text)].mean() < 1:
         return model
     share = labels.mean()
     evidence = np.log((toxic + 4 * share) / (docs - toxic + 4 * (1 - share))) - np.log(share / (1 - share))
-    score = np.append(np.maximum(evidence, 0) ** 2, 0)[words.windows].sum(1)
+    lean = np.append(np.maximum(evidence, 0) ** 2, 0)
+    score = np.concatenate([lean[words.windows[i:i + BLOCK]].sum(1) for i in range(0, len(words.windows), BLOCK)])
     r, first, second = np.random.default_rng(seed), {}, {}
     has = np.unique(words.window_text)
     begin = np.searchsorted(words.window_text, has)
