@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from corelens.llm import neardup, packing, quality, toxicity
 from corelens.llm.queries import read, vocabulary
+from corelens.llm.texts import BATCH_ROWS
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """From now on the session passes fewer rows to Python at a time, as every row carries a whole text.
+
+    Spark reads this setting when a result is written, which happens after a stage has returned it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -16,6 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     labels of both kinds nothing can be told apart: all stay, or all go if every labelled
     document is toxic.  An empty table stays empty.
     """
+    keep_batches_small(spark)
     model = toxicity.learn(docs, read(spark, base_dir, "labels"))
     scored = docs.select(F.struct("*").alias("doc"), toxicity.toxicity(spark, F.col("text"), model).alias("score"))
     return scored.where(F.col("score") < toxicity.TOXIC).select("doc.*")
@@ -27,6 +37,7 @@ def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     Rows with a null key are judged like all others, null sources and languages count as
     sites of their own, and repeated rows stay or go together.  Without labels all stay.
     """
+    keep_batches_small(spark)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "text", F.col("source").alias("site"), F.col("lang").alias("section"))
     judged = quality.judge(rows, read(spark, base_dir, "labels"), F.col("site"), F.col("section"))
     return judged.where("accepted").select("doc.*")
