@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from corelens.functions.values import MICROS, ceil_to, component_of, floor_to, from_micros, micros
 
 # How each fault kind shows: CPU spike range (percent), leak growth, level after
-# the leak's restart, crash recovery minutes, surge multipliers and caps.
+# the leak's restart, crash recovery minutes, surge multipliers, additions and caps.
 SPIKE_LOW, SPIKE_HIGH = 85.0, 98.0
 LEAK_GROWTH, LEAK_RESET = 3.0, 0.95
 CRASH_RECOVERY_MIN = 3
-SURGE = [("ran_ue_count", 5.0, 200.0), ("gtp_in_pps", 5.0, None), ("gtp_out_pps", 5.0, None),
-         ("cpu_upf", 4.5, 99.0)]
+SURGE = [("ran_ue_count", 5.0, 0.0, 200.0), ("gtp_in_pps", 5.0, 0.0, None), ("gtp_out_pps", 5.0, 0.0, None),
+         ("cpu_upf", 4.5, 0.0, 99.0), ("upf_replicas", 1.0, 2.0, 5.0)]
 
 
 def to_long(features: DataFrame, columns: list[str]) -> DataFrame:
@@ -100,14 +100,10 @@ def overlay_faults(features: DataFrame, faults: DataFrame, columns: list[str],
                        F.when(F.col("phase") == "during", F.lit(0.0)).otherwise(
                            F.col("idle") * F.col("pos") / F.lit(float(CRASH_RECOVERY_MIN - 1)))
                        .alias("crash")))
-    surge_factor = F.create_map(*[x for f, m, _ in SURGE for x in (F.lit(f), F.lit(m))])
-    surge_cap = F.create_map(*[x for f, _, c in SURGE for x in (F.lit(f), F.lit(c).cast("double"))])
+    effects = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(m).alias("factor"), F.lit(p).alias("plus"),
+                                 F.lit(c).cast("double").alias("cap")) for f, m, p, c in SURGE])
     surges = (fb.filter((F.col("kind") == "traffic_surge") & (F.col("phase") == "during"))
-              .select("site", "bucket", "fault_id",
-                      F.explode(F.array(*[F.lit(f) for f, _, _ in SURGE])).alias("feature"))
-              .select("site", "bucket", "feature", "fault_id",
-                      surge_factor[F.col("feature")].alias("factor"),
-                      surge_cap[F.col("feature")].alias("cap")))
+              .select("site", "bucket", "fault_id", F.inline(effects)))
 
     def first_of(df: DataFrame, cols: list[str]) -> DataFrame:
         return df.groupBy("site", "bucket", "feature").agg(
@@ -118,12 +114,12 @@ def overlay_faults(features: DataFrame, faults: DataFrame, columns: list[str],
     j = (long.join(first_of(spikes, ["spike"]), ["site", "bucket", "feature"], "left")
          .join(first_of(leaks, ["leak"]), ["site", "bucket", "feature"], "left")
          .join(first_of(crashes, ["crash"]), ["site", "bucket", "feature"], "left")
-         .join(first_of(surges, ["factor", "cap"]), ["site", "bucket", "feature"], "left")
+         .join(first_of(surges, ["factor", "plus", "cap"]), ["site", "bucket", "feature"], "left")
          .join(covered, ["site", "bucket"], "left"))
     v = F.coalesce(F.col("spike"), F.col("value"))
     v = F.coalesce(F.col("leak"), v)
     v = F.coalesce(F.col("crash"), v)
-    scaled = v * F.col("factor")
+    scaled = v * F.col("factor") + F.col("plus")
     v = F.when(F.col("factor").isNull(), v).when(
         F.col("cap").isNull(), scaled).otherwise(F.least(scaled, F.col("cap")))
     return j.select("site", "bucket", "feature", v.alias("value"), F.col("value").alias("original"),
@@ -133,9 +129,9 @@ def overlay_faults(features: DataFrame, faults: DataFrame, columns: list[str],
 
 
 def integrate_rate(rates: DataFrame, keys: list[str], ts: str, rate: str, step_s: float) -> DataFrame:
-    """Counter rebuilt from a rate series: running sum of rate x step per key."""
+    """Counter rebuilt from a rate series: running sum of rate x step per key; a NULL rate adds nothing."""
     w = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    return rates.withColumn("counter", F.sum(F.col(rate) * F.lit(float(step_s))).over(w))
+    return rates.withColumn("counter", F.sum(F.coalesce(F.col(rate), F.lit(0.0)) * F.lit(float(step_s))).over(w))
 
 
 def augment(real: DataFrame, extra: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corelens.operators.stats import bootstrap_sums
+from corelens.operators.stats import bootstrap_sums, running_sums
 
 # Quality targets of the detector: metric, comparison and bound.
 TARGETS = [("recall", ">=", 0.90), ("fpr", "<=", 0.15)]
@@ -65,13 +65,10 @@ def roc_curve(scored: DataFrame, score: str = "load_index", label: str = "anomal
     keys = keys or ["site"]
     per = scored.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.sum(F.col(label)).alias("_p"), F.sum(1 - F.col(label)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col("threshold").desc())
-    tot = Window.partitionBy(*keys)
-    cum = per.select(*keys, "threshold",
-                     F.sum("_p").over(w).alias("_tp"), F.sum("_n").over(w).alias("_fp"),
-                     F.sum("_p").over(tot).alias("_P"), F.sum("_n").over(tot).alias("_N"))
-    pts = cum.select(*keys, "threshold", _ratio(F.col("_tp"), F.col("_P")).alias("tpr"),
-                     _ratio(F.col("_fp"), F.col("_N")).alias("fpr"))
+    totals = per.groupBy(*keys).agg(F.sum("_p").alias("_positives"), F.sum("_n").alias("_negatives"))
+    pts = running_sums(per, keys, "threshold", ["_p", "_n"], descending=True).join(totals, keys).select(
+        *keys, "threshold", _ratio(F.col("run__p"), F.col("_positives")).alias("tpr"),
+        _ratio(F.col("run__n"), F.col("_negatives")).alias("fpr"))
     start = scored.select(*keys).distinct().select(
         *keys, F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("tpr"),
         F.lit(0.0).alias("fpr"))
@@ -125,7 +122,7 @@ def bootstrap_rates(pairs: DataFrame, replicates: int = 1000, seed: int = 42,
     keys = keys or ["site"]
     y, p = F.col(label).cast("double"), F.col(flag).cast("double")
     sums = {"_tp": y * p, "_pos": y, "_fp": (1 - y) * p, "_neg": 1 - y}
-    reps = bootstrap_sums(pairs, keys, F.unix_micros("bucket"), sums, replicates, seed)
+    reps = bootstrap_sums(pairs, keys, sums, replicates, seed)
     rates = reps.select(*keys, "replicate", _ratio(F.col("_tp"), F.col("_pos")).alias("recall"),
                         _ratio(F.col("_fp"), F.col("_neg")).alias("fpr"))
     tail = (1.0 - level) / 2.0

@@ -72,10 +72,14 @@ def pivot_components(samples: DataFrame, step_s: int = 60,
                       from_micros("_b").alias("bucket"), F.col("value").alias("value_mb"))
 
 
-def feature_long(samples: DataFrame, step_s: int = 60, tick_s: int = 15) -> DataFrame:
-    """All feature values in long form: (site, feature, _b, value)."""
+def feature_long(samples: DataFrame, step_s: int = 60, tick_s: int = 15,
+                 bounds: DataFrame | None = None) -> DataFrame:
+    """All feature values in long form: (site, feature, _b, value).
+
+    ``bounds`` gives the tick range of each site where ``samples`` holds only some metrics.
+    """
     step_us = step_s * MICROS
-    bounds = site_tick_bounds(samples, tick_s)
+    bounds = bounds if bounds is not None else site_tick_bounds(samples, tick_s)
     counters = samples.filter(F.col("metric_name").isin(CPU_SECONDS, GTP_IN, GTP_OUT))
     rates = counter_rate(counters, bounds, 60, tick_s).withColumn("_t", micros("tick"))
     cpu = nested_bucket_means(rates.filter(F.col("metric_name") == CPU_SECONDS),
@@ -110,17 +114,28 @@ def feature_matrix(samples: DataFrame, step_s: int = 60, fill_limit: int = 5,
     hold a NULL are dropped.  The per-site window covers one row per bucket,
     so its size is bounded by the time span, not by the raw sample volume.
     """
+    return fill_buckets(feature_long(samples, step_s, tick_s), FEATURE_COLUMNS, step_s, fill_limit).dropna(
+        subset=FEATURE_COLUMNS)
+
+
+def packet_rates(samples: DataFrame, step_s: int = 60, fill_limit: int = 5, tick_s: int = 15) -> DataFrame:
+    """Packet rates of every bucket between a site's first and last; NULL after ``fill_limit`` silent buckets."""
+    packets = samples.filter(F.col("metric_name").isin(GTP_IN, GTP_OUT))
+    long = feature_long(packets, step_s, tick_s, site_tick_bounds(samples, tick_s))
+    return fill_buckets(long, ["gtp_in_pps", "gtp_out_pps"], step_s, fill_limit)
+
+
+def fill_buckets(long: DataFrame, columns: list[str], step_s: int, fill_limit: int) -> DataFrame:
+    """One row per site and bucket, each column filled forward over at most ``fill_limit`` buckets."""
     step_us = step_s * MICROS
-    long = feature_long(samples, step_s, tick_s)
-    wide = long.groupBy("site", "_b").pivot("feature", FEATURE_COLUMNS).agg(F.first("value"))
+    wide = long.groupBy("site", "_b").pivot("feature", columns).agg(F.first("value"))
     spine = (long.groupBy("site").agg(F.min("_b").alias("lo"), F.max("_b").alias("hi"))
              .select("site", F.explode(F.sequence("lo", "hi", F.lit(step_us))).alias("_b")))
     aligned = spine.join(wide, ["site", "_b"], "left")
     w = Window.partitionBy("site").orderBy("_b").rowsBetween(-fill_limit, 0)
-    filled = aligned.select(
+    return aligned.select(
         "site", from_micros("_b").alias("bucket"),
-        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in FEATURE_COLUMNS])
-    return filled.dropna(subset=FEATURE_COLUMNS)
+        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in columns])
 
 
 def rolling_stats(features: DataFrame, columns: list[str] | None = None,

@@ -8,6 +8,10 @@ helpers of ``corelens.functions.distributions``, one row per group.
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +22,8 @@ P_BANDS = [(0.001, "***"), (0.01, "**"), (0.05, "*")]
 # Effect-size bands of eta squared: upper bound and label.
 ETA_BANDS = [(0.06, "small"), (0.14, "medium")]
 
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..11, for bootstrap weights.
-_POISSON1_CDF = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058,
-                 0.9810118431238462, 0.9963401531726563, 0.9994058151824183,
-                 0.9999167588507119, 0.9999897508033253, 0.9999988747974020,
-                 0.9999998885745217, 0.9999999899522336, 0.9999999991683892]
+# Replicates that one bootstrap task draws at a time.
+REPLICATE_BATCH = 100
 
 
 def p_band(p: Column) -> Column:
@@ -148,31 +149,40 @@ def tukey_hsd(values: DataFrame, group: str = "scenario", alpha: float = 0.05) -
                       (F.col("p_adj") < alpha).alias("reject"))
 
 
-def average_ranks(values: DataFrame, v: str = "v") -> DataFrame:
-    """Rank of every value over the whole table, ties averaged.
+def running_sums(rows: DataFrame, keys: list[str], order: str, columns: list[str],
+                 descending: bool = False, parts: int = 200) -> DataFrame:
+    """Sums of ``columns`` over a row and all rows before it by ``order``, per key, as ``run_<column>``.
 
-    Distinct values with their counts are range-partitioned; each partition's
-    offset is the number of values in the partitions before it, so ranks are
-    computed without funnelling the table through one task.
+    ``order`` must be distinct within a key.  Approximate quantiles cut every key into ranges;
+    sums run inside each range and start from the totals of the ranges before it, so the rows
+    of one key spread over many tasks.  The sums are exact wherever the cuts fall.
     """
-    counts = values.groupBy(v).agg(F.count(F.lit(1)).alias("_t"))
-    ranged = counts.repartitionByRange(v).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.sum("_t").alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size"))
-                           .alias("_off"))
-    w = Window.partitionBy("_pid").orderBy(v)
-    local = ranged.withColumn("_before", F.sum("_t").over(w) - F.col("_t"))
-    ranks = local.join(F.broadcast(offsets), "_pid").select(
-        v, "_t", (F.col("_off") + F.col("_before") + (F.col("_t") + 1) / 2.0).alias("rank"))
-    return values.join(ranks, v)
+    probe = [i / parts for i in range(1, parts)]
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx(order, probe, 10 * parts).alias("_cuts"))
+    placed = rows.join(cuts, keys) if keys else rows.join(F.broadcast(cuts))
+    before = F.coalesce(F.size(F.filter("_cuts", lambda c: c < F.col(order))), F.lit(0))
+    placed = placed.withColumn("_range", -before if descending else before).drop("_cuts")
+    totals = placed.groupBy(*keys, "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns])
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_range", *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_sum_{c}")
+                                              for c in columns])
+    inside = Window.partitionBy(*keys, "_range").orderBy(F.desc(order) if descending else F.asc(order))
+    return placed.join(starts, [*keys, "_range"]).select(
+        *rows.columns, *[(F.col(f"_sum_{c}") + F.sum(c).over(inside)).alias(f"run_{c}") for c in columns])
+
+
+def average_ranks(counts: DataFrame, v: str = "v", n: str = "n") -> DataFrame:
+    """``rank`` of every distinct value that occurs ``n`` times, ties averaged."""
+    return running_sums(counts, [], v, [n]).select(v, n, (F.col(f"run_{n}") - (F.col(n) - 1) / 2.0).alias("rank"))
 
 
 def kruskal_wallis(values: DataFrame, group: str = "scenario") -> DataFrame:
-    ranked = average_ranks(values)
-    per_group = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                          F.sum("rank").alias("r"))
-    ties = ranked.select("v", "_t").distinct().agg(
-        F.sum(F.col("_t") ** 3 - F.col("_t")).alias("tie"))
+    """H test of equal distributions.  Values are counted per group first; only counts are ranked and joined."""
+    counts = values.groupBy(group, "v").agg(F.count(F.lit(1)).alias("c"))
+    ranks = average_ranks(counts.groupBy("v").agg(F.sum("c").alias("n")))
+    per_group = counts.join(ranks, "v").groupBy(group).agg(F.sum("c").alias("n"), F.sum(F.col("rank") * F.col("c")).alias("r"))
+    size = F.col("n").cast("double")
+    ties = ranks.agg(F.sum(size ** 3 - size).alias("tie"))
     agg = per_group.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"),
                         F.sum(F.col("r") ** 2 / F.col("n")).alias("rsq"))
     both = agg.join(ties, how="inner")
@@ -183,69 +193,65 @@ def kruskal_wallis(values: DataFrame, group: str = "scenario") -> DataFrame:
     return out.withColumn("p_value", D.chi2_sf_col(F.col("h"), F.col("df").cast("double")))
 
 
-def _poisson1(u: Column) -> Column:
-    out = F.when(u < _POISSON1_CDF[0], 0)
-    for k, c in enumerate(_POISSON1_CDF[1:], start=1):
-        out = out.when(u < c, k)
-    return out.otherwise(len(_POISSON1_CDF))
-
-
-def _unit(*parts: Column) -> Column:
-    """Deterministic uniform in [0, 1) from a hash of the parts."""
-    return F.pmod(F.xxhash64(*parts), F.lit(2 ** 52)).cast("double") / float(2 ** 52)
+def _generator(seed: int, *parts: object) -> np.random.Generator:
+    """Random numbers that depend on the seed and the parts alone, not on partitions or retries."""
+    return np.random.default_rng([seed, zlib.crc32(repr([str(p) for p in parts]).encode())])
 
 
-def bootstrap_sums(rows: DataFrame, keys: list[str], row_id: Column,
-                   sums: dict[str, Column], replicates: int, seed: int,
-                   exact_below: int = 100) -> DataFrame:
-    """Per (keys, replicate): resampled sums of the given columns and the draw count.
+def bootstrap_sums(rows: DataFrame, keys: list[str], sums: dict[str, Column], replicates: int, seed: int) -> DataFrame:
+    """Per (keys, replicate): the sums of the given columns over as many rows as the key has,
+    drawn with replacement, and that number as ``draws``.  Null adds nothing to a sum.
 
-    Groups with at least ``exact_below`` rows use Poisson(1) weights per row
-    and replicate (each row is expanded to the replicates and summed with
-    map-side partial aggregation, no shuffle of rows).  Smaller groups draw
-    exactly n row indices with replacement per replicate, so they are never
-    resampled empty.  All draws are hashes of (seed, key, row, replicate),
-    independent of partitioning.
+    Equal rows are counted first.  Each replicate then splits its draws over blocks of a key's
+    distinct rows and, within each block, over the rows: together one multinomial draw.  A key
+    of m distinct rows has about sqrt(m) blocks of sqrt(m) rows, so neither step holds a whole key.
     """
-    internal = {"_rid", "_n", "_w", "_slot", "_draw", "replicate", "draws"}
-    clash = internal.intersection(sums)
+    clash = {"_n", "_parts", "_block", "_batch", "_draws", "replicate", "draws"}.intersection(sums)
     if clash:
         raise ValueError(f"sum names collide with working columns: {sorted(clash)}")
-    base = rows.select(*keys, row_id.alias("_rid"), *[c.alias(k) for k, c in sums.items()])
-    sizes = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    sized = base.join(F.broadcast(sizes) if len(keys) else sizes, keys)
-    big = sized.filter(F.col("_n") >= exact_below)
-    reps = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    key_hash = [F.col(k).cast("string") for k in keys]
-    wt = _poisson1(_unit(F.lit(seed), *key_hash, F.col("_rid"), F.col("replicate")))
-    weighted = (big.select(*keys, "_rid", *sums.keys(), reps)
-                .withColumn("_w", wt)
-                .groupBy(*keys, "replicate")
-                .agg(F.sum("_w").cast("double").alias("draws"),
-                     *[F.sum(F.col(k) * F.col("_w")).alias(k) for k in sums]))
-    small = sized.filter(F.col("_n") < exact_below)
-    slots = small.withColumn("_slot", F.row_number().over(
-        Window.partitionBy(*keys).orderBy("_rid")) - 1)
-    draws = (sizes.filter(F.col("_n") < exact_below)
-             .select(*keys, "_n", reps)
-             .select(*keys, "_n", "replicate",
-                     F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_draw")))
-    draws = draws.withColumn("_slot", F.pmod(F.xxhash64(
-        F.lit(seed), *key_hash, F.col("replicate"), F.col("_draw")), F.col("_n")))
-    exact = (draws.join(slots.drop("_n"), keys + ["_slot"])
-             .groupBy(*keys, "replicate")
-             .agg(F.count(F.lit(1)).cast("double").alias("draws"),
-                  *[F.sum(F.col(k)).alias(k) for k in sums]))
-    return weighted.unionByName(exact)
-
-
-def bootstrap_interval(values: DataFrame, keys: list[str], v: str, row_id: Column,
-                       replicates: int = 1000, seed: int = 42, level: float = 0.95) -> DataFrame:
+    names = list(sums)
+    distinct = (rows.select(*keys, *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(k) for k, c in sums.items()])
+                .groupBy(*keys, *names).agg(F.count(F.lit(1)).alias("_n")))
+    parts = distinct.groupBy(*keys).agg(F.ceil(F.sqrt(F.count(F.lit(1)))).alias("_parts"))
+    blocks = distinct.join(parts, keys).withColumn("_block", F.pmod(F.xxhash64(*names), "_parts")).drop("_parts")
+    batches = F.explode(F.sequence(F.lit(0), F.lit((replicates - 1) // REPLICATE_BATCH))).alias("_batch")
+    sizes = blocks.groupBy(*keys, "_block").agg(F.sum("_n").alias("_n")).select("*", batches)
+
+    def split(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_block")
+        n = pdf["_n"].to_numpy()
+        size = min(REPLICATE_BATCH, replicates - int(key[-1]) * REPLICATE_BATCH)
+        drawn = _generator(seed, *key).multinomial(n.sum(), n / n.sum(), size=size)
+        return pdf[[*keys, "_block", "_batch"]].assign(_draws=list(drawn.T))
+
+    def resample(key: tuple, pdf: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(names)
+        n, x = pdf["_n"].to_numpy(), pdf[names].to_numpy()
+        rng, out = _generator(seed, "rows", *key), []
+        for batch, draws in shares.sort_values("_batch")[["_batch", "_draws"]].itertuples(index=False):
+            part = pd.DataFrame(rng.multinomial(draws, n / n.sum()) @ x, columns=names)
+            part["replicate"] = np.arange(len(draws)) + batch * REPLICATE_BATCH + 1
+            part["draws"] = np.asarray(draws, dtype=float)
+            out.append(part)
+        found = pd.concat(out)
+        for i, k in enumerate(keys):
+            found[k] = key[i]
+        return found
+
+    key_types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in distinct.select(*keys).schema)
+    shares = sizes.groupBy(*keys, "_batch").applyInPandas(
+        split, f"{key_types}_block long, _batch int, _draws array<long>")
+    drawn = blocks.groupBy(*keys, "_block").cogroup(shares.groupBy(*keys, "_block")).applyInPandas(
+        resample, key_types + "replicate int, draws double, " + ", ".join(f"`{k}` double" for k in names))
+    return drawn.groupBy(*keys, "replicate").agg(*[F.sum(c).alias(c) for c in ["draws", *names]])
+
+
+def bootstrap_interval(values: DataFrame, keys: list[str], v: str, replicates: int = 1000, seed: int = 42, level: float = 0.95) -> DataFrame:
     """Percentile bootstrap interval of the mean of ``v`` per key.
 
     Columns: keys, mean (exact, full data), lo, hi, half_width.
     """
-    reps = bootstrap_sums(values, keys, row_id, {"_s": F.col(v)}, replicates, seed)
+    reps = bootstrap_sums(values, keys, {"_s": F.col(v)}, replicates, seed)
     tail = (1.0 - level) / 2.0
     ci = (reps.withColumn("_m", F.try_divide(F.col("_s"), F.col("draws")))
           .groupBy(*keys).agg(F.percentile("_m", tail).alias("lo"),
@@ -257,7 +263,7 @@ def bootstrap_interval(values: DataFrame, keys: list[str], v: str, row_id: Colum
 
 def bootstrap_mean(values: DataFrame, group: str = "scenario", replicates: int = 1000,
                    seed: int = 42, level: float = 0.95) -> DataFrame:
-    return bootstrap_interval(values, [group], "v", F.col("snapshot_id"), replicates, seed, level)
+    return bootstrap_interval(values, [group], "v", replicates, seed, level)
 
 
 def bootstrap_difference(values: DataFrame, group: str = "scenario", low_max: float = 2.0,
@@ -266,8 +272,7 @@ def bootstrap_difference(values: DataFrame, group: str = "scenario", low_max: fl
     tagged = (values.withColumn("_g", F.when(F.col("upf_replicas") <= low_max, "a")
                                 .when(F.col("upf_replicas") == full, "b"))
               .filter(F.col("_g").isNotNull()))
-    reps = bootstrap_sums(tagged, [group, "_g"], F.col("snapshot_id"), {"_s": F.col("v")},
-                          replicates, seed)
+    reps = bootstrap_sums(tagged, [group, "_g"], {"_s": F.col("v")}, replicates, seed)
     means = reps.withColumn("_m", F.try_divide(F.col("_s"), F.col("draws")))
     diff = (means.groupBy(group, "replicate")
             .agg(F.sum(F.when(F.col("_g") == "a", F.col("_m"))).alias("_a"),

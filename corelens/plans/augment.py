@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corelens.operators import augment as aug
 from corelens.operators import features as feat
-from corelens.plans.features import faults, feature_rows
+from corelens.plans.features import faults, feature_rows, samples
 
 
 def overlay_faults(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
@@ -28,8 +28,8 @@ def augmented_features(spark: SparkSession, base_dir: str, seed: int = 42) -> Da
 
 def cumulative_packets(spark: SparkSession, base_dir: str, step_s: int = 60) -> DataFrame:
     """Per site and bucket, user-plane packets in and out accumulated from the
-    per-bucket packet rates."""
-    rows = feature_rows(spark, base_dir, step_s).select("site", "bucket", "gtp_in_pps", "gtp_out_pps")
+    per-bucket packet rates, whatever other features the bucket has."""
+    rows = feat.packet_rates(samples(spark, base_dir), step_s)
     inn = aug.integrate_rate(rows, ["site"], "bucket", "gtp_in_pps", step_s).withColumnRenamed(
         "counter", "packets_in")
     both = aug.integrate_rate(inn, ["site"], "bucket", "gtp_out_pps", step_s).withColumnRenamed(

@@ -299,9 +299,11 @@ UNION ALL
 SELECT site, 'fpr', fpr, CAST(0.15 AS DOUBLE), fpr <= 0.15 FROM detection
 """
 
-CUMULATIVE_PACKETS_SQL = "WITH " + FEATURE_ROWS_CTE + """
-SELECT site, bucket, sum(gtp_in_pps * 60) OVER w AS packets_in,
-       sum(gtp_out_pps * 60) OVER w AS packets_out
-FROM features
-WINDOW w AS (PARTITION BY site ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+CUMULATIVE_PACKETS_SQL = "WITH " + FEATURE_ROWS_CTE + """,
+span AS (
+  SELECT site, min(b) AS lo, max(b) AS hi FROM long WHERE feature IN ('gtp_in_pps', 'gtp_out_pps') GROUP BY site)
+SELECT site, make_timestamp(b) AS bucket, sum(coalesce(gtp_in_pps, 0) * 60) OVER w AS packets_in,
+       sum(coalesce(gtp_out_pps, 0) * 60) OVER w AS packets_out
+FROM filled JOIN span USING (site) WHERE b BETWEEN lo AND hi
+WINDOW w AS (PARTITION BY site ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """

@@ -83,7 +83,8 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
     Writes ``clean`` partitioned by metric_name and date, ``quarantine`` with
     the reason of each unusable row and ``gaps`` (the scrape-gap audit, by the
     date of each gap's end) under ``out_dir``.  ``dates`` (inclusive ISO bounds) limits a rerun to those
-    days; with dynamic partition overwrite only their partitions are replaced.
+    days; with dynamic partition overwrite only their partitions are replaced.  The gap audit is taken
+    anew from the whole clean table, as gaps and their ranks reach across days.
     Returns the clean table as read back from storage.
     """
     out_dir = out_dir or scratch_path(spark, "metric_ingest")
@@ -99,9 +100,9 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
     clean.write.mode("overwrite").partitionBy("metric_name", "date").parquet(f"{out_dir}/clean")
     (bad.withColumn("date", F.to_date("ts"))
      .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/quarantine"))
-    (audit.find_gaps(good).withColumn("date", F.to_date("gap_end"))
-     .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/gaps"))
     table = spark.read.parquet(f"{out_dir}/clean")
+    (audit.find_gaps(table).withColumn("date", F.to_date("gap_end"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(f"{out_dir}/gaps"))
     return table.select("ts", "site", "metric_name", "entity", "namespace", "value",
                         "load_phase", "date")
 

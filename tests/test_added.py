@@ -66,7 +66,7 @@ def test_forecast_error_jobs_agree_with_the_forecast(spark, data_root):
     mape = {r.site: r.mape for r in ok.groupBy("site").agg(F.first("mape").alias("mape")).collect()}
     ape = ok.filter(F.col("actual") != 0).select(
         "site", "bucket", (100.0 * F.abs(F.col("actual") - F.col("forecast")) / F.abs(F.col("actual"))).alias("ape"))
-    interval = {r.site: r for r in stats.bootstrap_interval(ape, ["site"], "ape", F.unix_micros("bucket"), 200).collect()}
+    interval = {r.site: r for r in stats.bootstrap_interval(ape, ["site"], "ape", 200).collect()}
     assert mape and set(mape) == set(interval)
     for site, m in mape.items():
         assert interval[site].mean == pytest.approx(m, rel=1e-9)

@@ -8,14 +8,14 @@ from corelens.operators import augment as aug
 from corelens.plans import augment as plans
 
 T0 = datetime(2026, 3, 2, 10, 0)
-COLS = ["cpu_upf", "cpu_smf", "mem_smf", "mem_amf", "ran_ue_count", "gtp_in_pps", "gtp_out_pps"]
+COLS = ["cpu_upf", "cpu_smf", "mem_smf", "mem_amf", "ran_ue_count", "gtp_in_pps", "gtp_out_pps", "upf_replicas"]
 
 
 @pytest.fixture(scope="module")
 def overlaid(spark):
-    rows = [("s1", T0 + timedelta(minutes=i), 20.0 + i, 2.0, 100.0, 50.0 + i, 60.0, 250.0, 240.0)
+    rows = [("s1", T0 + timedelta(minutes=i), 20.0 + i, 2.0, 100.0, 50.0 + i, 60.0, 250.0, 240.0, 2.0 + 2 * (i > 20))
             for i in range(30)]
-    rows.append(("s2", T0, 30.0, 2.0, 100.0, 50.0, 10.0, 40.0, 40.0))  # a site without faults
+    rows.append(("s2", T0, 30.0, 2.0, 100.0, 50.0, 10.0, 40.0, 40.0, 1.0))  # a site without faults
     feats = spark.createDataFrame(rows, "site string, bucket timestamp, " + ", ".join(f"{c} double" for c in COLS))
     faults = spark.createDataFrame([
         (1, "s1", "upf-1-a", "cpu_spike", T0 + timedelta(minutes=2), T0 + timedelta(minutes=4)),
@@ -54,6 +54,7 @@ def test_surge_scales_with_caps_after_spike(overlaid):
     assert overlaid[("s1", 20, "gtp_in_pps")].value == 1250.0
     assert overlaid[("s1", 20, "cpu_upf")].value == 99.0  # 40 x 4.5 capped
     assert overlaid[("s1", 20, "gtp_out_pps")].value == 1200.0
+    assert [overlaid[("s1", m, "upf_replicas")].value for m in (19, 20, 21, 22)] == [2.0, 4.0, 5.0, 4.0]
     # fault 5 lies inside one bucket without covering its start, so only the surge applies
     assert overlaid[("s1", 21, "cpu_upf")].value == 99.0
     assert overlaid[("s1", 22, "cpu_upf")].value == 42.0

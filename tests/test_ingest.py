@@ -23,12 +23,15 @@ def test_metric_ingest_writes_partitions_and_reruns_one_day(spark, odd_dir, tmp_
 
     day = str(first.agg(F.min("date")).first()[0])
     before = _files(out / "clean")
+    gaps = sorted(map(str, spark.read.parquet(str(out / "gaps")).collect()))
     rerun = telemetry.ingest_metric_samples(spark, odd_dir, str(out), dates=(day, day))
     after = _files(out / "clean")
     assert rerun.count() == n
     untouched = {k: v for k, v in before.items() if f"date={day}" not in k}
     assert all(after.get(k) == v for k, v in untouched.items())
     assert any(f"date={day}" in k and k not in before for k in after)
+    # Gaps across midnight and ranks over all days are those of the full run.
+    assert sorted(map(str, spark.read.parquet(str(out / "gaps")).collect())) == gaps
 
 
 def test_scenario_ingest_splits_rejects_with_fields(spark, odd_dir, tmp_path):

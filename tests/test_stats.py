@@ -25,7 +25,8 @@ def test_tail_probabilities_match_tables(fn, args, want):
 
 def test_quantiles_match_tables():
     assert math.isclose(D.t_quantile(0.975, 10), 2.228, rel_tol=1e-3)
-    assert math.isclose(D.tukey_quantile(0.95, 3, 20), 3.578, rel_tol=2e-3)
+    for df, want in ((2, 8.331), (5, 4.602), (10, 3.877), (20, 3.578), (1e4, 3.315), (1e9, 3.314)):
+        assert math.isclose(D.tukey_quantile(0.95, 3, df), want, rel_tol=2e-3), df
 
 
 def _groups():
@@ -95,6 +96,39 @@ def test_bootstrap_mean_interval_covers_the_mean(values):
         assert r.lo <= g.mean() <= r.hi
 
 
+@pytest.mark.parametrize("n", [4, 99, 100, 5000])
+def test_bootstrap_mean_matches_resampling_at_every_size(spark, n):
+    rng = np.random.default_rng(n)
+    x = np.round(rng.gamma(2.0, 10.0, n), 1)  # skewed, with repeated values
+    df = spark.createDataFrame([("a", float(v)) for v in x] + [("b", 3.0)] * n, "scenario string, v double")
+    got = {r.scenario: r for r in stats.bootstrap_mean(df, replicates=4000).collect()}
+    means = np.concatenate([x[rng.integers(0, n, (1000, n))].mean(1) for _ in range(20)])
+    lo, hi = np.percentile(means, [2.5, 97.5])
+    assert abs(got["a"].lo - lo) <= 0.1 * (hi - lo) / 2 and abs(got["a"].hi - hi) <= 0.1 * (hi - lo) / 2
+    assert (got["b"].lo, got["b"].hi) == (3.0, 3.0)
+
+
+def test_bootstrap_draws_as_many_rows_as_there_are_whatever_the_partitions(spark):
+    df = spark.createDataFrame([("a", float(i % 37)) for i in range(500)] + [("b", None), ("b", 2.0)], "g string, v double")
+    runs = [stats.bootstrap_sums(part, ["g"], {"s": F.col("v")}, 150, 5).orderBy("g", "replicate").collect()
+            for part in (df, df.repartition(7))]
+    assert runs[0] == runs[1]
+    assert [(r.g, r.replicate) for r in runs[0]] == [(g, i) for g in "ab" for i in range(1, 151)]
+    assert {(r.g, r.draws) for r in runs[0]} == {("a", 500.0), ("b", 2.0)}
+    assert {r.s for r in runs[0] if r.g == "b"} == {0.0, 2.0, 4.0}
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_running_sums_match_numpy_with_one_large_key(spark, descending):
+    rng = np.random.default_rng(3)
+    data = [("big", float(v), int(rng.integers(1, 9))) for v in np.unique(rng.lognormal(0, 3, 3000))] + [("one", 5.0, 2)]
+    df = spark.createDataFrame(data, "k string, v double, n long")
+    got = {(r.k, r.v): r.run_n for r in stats.running_sums(df, ["k"], "v", ["n"], descending).collect()}
+    assert len(got) == len(data) and got["one", 5.0] == 2
+    big = sorted((d for d in data if d[0] == "big"), key=lambda d: d[1], reverse=descending)
+    assert [got[k, v] for k, v, _ in big] == list(np.cumsum([n for *_, n in big]))
+
+
 def test_bootstrap_rates_match_a_resampling_bootstrap(spark):
     rng = np.random.default_rng(8)
     y = (rng.random(45) < 0.4).astype(int)
@@ -114,7 +148,7 @@ def test_bootstrap_rates_match_a_resampling_bootstrap(spark):
 
 def test_bootstrap_sums_reject_working_column_names(values):
     with pytest.raises(ValueError):
-        stats.bootstrap_sums(values, ["scenario"], F.col("snapshot_id"), {"_slot": F.col("v")}, 10, 1)
+        stats.bootstrap_sums(values, ["scenario"], {"_block": F.col("v")}, 10, 1)
 
 
 def test_adf_p_values_at_the_published_critical_values():
