@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 #: Bytes that separate words: space and the controls tab to carriage return.
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Arrays of eight bytes per text byte are alive while a slice is worked on.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 #: Rows that pass to Python at a time where whole texts do; the default for narrow rows is ten times that.
 BATCH_ROWS = 1000
@@ -85,6 +85,8 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(column)]
     for a, b in zip(cuts, cuts[1:]):
         yield column.slice(a, b - a)
+    # A worker lives on for other steps, so it hands back what this batch has freed.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
@@ -120,7 +122,6 @@ def cut_runs(texts: Texts, kind: np.ndarray) -> Runs:
     return Runs(start, end, np.repeat(np.arange(len(texts)), np.diff(counts)))
 
 
-@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
     out = []
@@ -139,11 +140,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers for any slice but that of a very long text; Python workers keep only these."""
+    return _powers(2 * SLICE_BYTES)
+
+
 class PrefixHashes:
     """Hashes of any stretch of some bytes, the same in every process and at every place."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _powers(1 << max(20, int(len(data)).bit_length()))
+        up, self.down = _usual_powers() if len(data) < 2 * SLICE_BYTES else _powers(len(data) + 1)
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=self.total[1:])
 
