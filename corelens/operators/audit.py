@@ -13,13 +13,19 @@ BIN_US = 3600 * MICROS
 def find_gaps(samples: DataFrame, max_gap_s: float = 30.0) -> DataFrame:
     """Consecutive distinct sample times of a series more than ``max_gap_s`` apart.
 
-    The lag runs per series over distinct times only; the rank then runs over
-    the (few) gap rows of each (site, metric_name).
+    Times are gathered by series and hour, and each hour looks back to the last time of the
+    hour before it, so no task sorts the whole history of a series.  The rank then runs
+    over the gap rows of each (site, metric_name).
     """
-    times = samples.select("site", "metric_name", "entity", "ts").distinct()
-    w = Window.partitionBy("site", "metric_name", "entity").orderBy("ts")
-    gap_s = (micros("ts") - micros(F.lag("ts").over(w))) / F.lit(float(MICROS))
-    gaps = times.withColumn("gap_s", gap_s).filter(F.col("gap_s") > F.lit(float(max_gap_s)))
+    series = ["site", "metric_name", "entity"]
+    hours = (samples.groupBy(*series, F.date_trunc("hour", "ts").alias("_hour"))
+             .agg(F.array_sort(F.collect_set("ts")).alias("_times")))
+    before = F.lag(F.element_at("_times", -1)).over(Window.partitionBy(*series).orderBy("_hour"))
+    pairs = F.arrays_zip(F.concat(F.array("_before"), F.col("_times")).alias("a"), F.col("_times").alias("b"))
+    gap_s = (micros("_pair.b") - micros("_pair.a")) / F.lit(float(MICROS))
+    gaps = (hours.withColumn("_before", before).select(*series, F.explode(pairs).alias("_pair"))
+            .select(*series, F.col("_pair.b").alias("ts"), gap_s.alias("gap_s"))
+            .filter(F.col("gap_s") > F.lit(float(max_gap_s))))
     rank = F.row_number().over(Window.partitionBy("site", "metric_name").orderBy("ts", "entity"))
     return gaps.select("site", "metric_name", "entity", F.col("ts").alias("gap_end"), "gap_s",
                        rank.cast("int").alias("rank"))
