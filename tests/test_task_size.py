@@ -1,5 +1,7 @@
 """Tasks over samples stay small however many samples there are."""
 
+from corelens.operators import counters
+from corelens.operators.audit import find_gaps
 from corelens.operators.cleaning import finite_series_samples
 from corelens.session import ensure_utc
 
@@ -14,3 +16,26 @@ def test_no_task_gets_a_large_share_of_many_samples(spark):
     sizes = finite_series_samples(raw).selectExpr("spark_partition_id() task").groupBy("task").count().collect()
     assert sum(r["count"] for r in sizes) == 2_000_000
     assert max(r["count"] for r in sizes) < 200_000
+
+
+def test_no_task_gets_a_long_series_whole(spark):
+    """Made-up samples of one pod, one a second for eleven days."""
+    ensure_utc(spark)
+    raw = spark.range(1_000_000).selectExpr(
+        "timestamp_seconds(1772000000 + id) ts", "'a' site", "'amf_session' metric_name", "'amf-1' pod",
+        "cast(null as string) exported_pod", "cast(null as string) instance", "'core' namespace",
+        "cast(xxhash64(id) as string) value", "timestamp_seconds(1772000001 + id) scraped_at")
+    samples = finite_series_samples(raw)
+    bounds = counters.site_tick_bounds(samples, 15)
+    for rows in (samples, counters.counter_rate(samples, bounds, 60, 15), counters.sample_on_grid(samples, bounds, 300, 15)):
+        sizes = [r["count"] for r in rows.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+        assert max(sizes) < sum(sizes) / 2
+
+
+def test_gaps_are_found_within_and_across_hours(spark):
+    """Made-up scrape times in minutes: gaps inside an hour, over its end and over two days; one time comes twice."""
+    minutes = [0, 0.5, 2, 59.75, 60, 61, 61, 61.25, 3000]
+    rows = spark.createDataFrame([(int(m * 60),) for m in minutes], "s int").selectExpr(
+        "timestamp_seconds(1772006400 + s) ts", "'a' site", "'m' metric_name", "'e' entity")
+    found = find_gaps(rows).orderBy("rank").selectExpr("(unix_seconds(gap_end) - 1772006400) / 60", "gap_s / 60", "rank").collect()
+    assert [tuple(r) for r in found] == [(2, 1.5, 1), (59.75, 57.75, 2), (61, 1, 3), (3000, 2938.75, 4)]
