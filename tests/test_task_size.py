@@ -3,7 +3,7 @@
 from corelens.operators import counters
 from corelens.operators.audit import find_gaps
 from corelens.operators.cleaning import finite_series_samples
-from corelens.session import ensure_utc
+from corelens.session import ensure_utc, spread_shuffles
 
 
 def test_no_task_gets_a_large_share_of_many_samples(spark):
@@ -39,3 +39,20 @@ def test_gaps_are_found_within_and_across_hours(spark):
         "timestamp_seconds(1772006400 + s) ts", "'a' site", "'m' metric_name", "'e' entity")
     found = find_gaps(rows).orderBy("rank").selectExpr("(unix_seconds(gap_end) - 1772006400) / 60", "gap_s / 60", "rank").collect()
     assert [tuple(r) for r in found] == [(2, 1.5, 1), (59.75, 57.75, 2), (61, 1, 3), (3000, 2938.75, 4)]
+
+
+def test_larger_tables_are_shuffled_in_more_parts(spark, tmp_path):
+    """A made-up file of 1 GB that takes no disk."""
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    ensure_utc(spark)
+    before = int(spark.conf.get(setting))
+    with open(tmp_path / "samples_1.parquet", "wb") as f:
+        f.truncate((before + 100) << 21)
+    try:
+        spread_shuffles(spark, f"{tmp_path}/samples*.parquet")
+        ensure_utc(spark)
+        assert int(spark.conf.get(setting)) == before + 100
+        spread_shuffles(spark, f"{tmp_path}/nothing*.parquet")
+        assert int(spark.conf.get(setting)) == before + 100
+    finally:
+        spark.conf.set(setting, str(before))
