@@ -97,7 +97,7 @@ def ingest_metric_samples(spark: SparkSession, base_dir: str, out_dir: str | Non
     clean = tagged.select("ts", "site", "metric_name", "entity", "namespace", "value",
                           "load_phase", "date")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    cleaning.by_output_file(clean).drop("_part").write.mode("overwrite").partitionBy("metric_name", "date").parquet(f"{out_dir}/clean")
+    cleaning.by_output_file(clean, raw).drop("_part", "_file").write.mode("overwrite").partitionBy("metric_name", "date").parquet(f"{out_dir}/clean")
     (bad.withColumn("date", F.to_date("ts"))
      .write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/quarantine"))
     table = spark.read.parquet(f"{out_dir}/clean")

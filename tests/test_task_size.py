@@ -2,7 +2,7 @@
 
 from corelens.operators import counters
 from corelens.operators.audit import find_gaps
-from corelens.operators.cleaning import finite_series_samples
+from corelens.operators.cleaning import by_output_file, finite_series_samples
 from corelens.session import ensure_utc, spread_shuffles
 
 
@@ -41,6 +41,18 @@ def test_gaps_are_found_within_and_across_hours(spark):
     assert [tuple(r) for r in found] == [(2, 1.5, 1), (59.75, 57.75, 2), (61, 1, 3), (3000, 2938.75, 4)]
 
 
+def test_two_busy_hours_are_written_by_several_tasks(spark):
+    """Made-up samples of one metric, all within an hour and each sent twice."""
+    ensure_utc(spark)
+    once = spark.range(500_000).selectExpr("timestamp_seconds(1772006400 + id % 3600) ts", "'site-' || id % 1009 site", "'m' metric_name", "id value")
+    rows = once.union(once)
+    tasks = (by_output_file(rows.selectExpr("*", "date(ts) date"), rows).selectExpr("spark_partition_id() task", "value")
+             .groupBy("task").agg({"*": "count", "value": "max"}).collect())
+    assert sum(r["count(1)"] for r in tasks) == 1_000_000
+    assert max(r["count(1)"] for r in tasks) < 600_000
+    assert by_output_file(rows.selectExpr("*", "date(ts) date"), rows).dropDuplicates().count() == 500_000
+
+
 def test_larger_tables_are_shuffled_in_more_parts(spark, tmp_path):
     """A made-up file of 1 GB that takes no disk."""
     setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
