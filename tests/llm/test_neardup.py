@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from corelens.llm import neardup
 from corelens.llm.components import components
@@ -107,3 +108,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(100, 140)] + [(5, k) for k in range(6, 60)] + [(7, 7), (70, 70)]
     found = {r["id"]: r["component"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 141)}, **{k: 5 for k in range(5, 60)}}
+
+
+def test_a_filter_on_the_agreement_of_signatures_runs_python_once(spark):
+    """Two Python steps in a task are two workers, each with its own memory."""
+    pairs = spark.createDataFrame([(bytes(neardup.REGISTERS), bytes(neardup.REGISTERS)),
+                                   (bytes(neardup.REGISTERS), bytes([1] * neardup.REGISTERS))], "a binary, b binary")
+    found = pairs.select(neardup.agreement(F.col("a"), F.col("b")).alias("agreement")).where("agreement >= 0.6")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r["agreement"] for r in found.collect()] == [1]
